@@ -35,6 +35,8 @@ def _partition_id() -> int:
 
 def _keys(batch: pa.RecordBatch, positions) -> pd.Series:
     """One hashable key per row: the tuple of the given columns, as its ``repr``."""
+    if not positions:
+        return pd.Series(["()"] * batch.num_rows, dtype=object)
     cols = [batch.column(i).to_pylist() for i in positions]
     return pd.Series([repr(k) for k in zip(*cols)], dtype=object)
 
