@@ -302,3 +302,87 @@ def mean_vector(samples: DataFrame, vector: str = "pixels", d: int = 900, key: s
     return checked.select(summary).select(
         F.col("s.count").alias("n"), vector_to_array(F.col("s.mean")).alias("mean")
     )
+
+
+def _covariance_times(d: int, mean: np.ndarray, q: np.ndarray):
+    """Per partition: ``(x - mean)' ((x - mean) q)`` as ``d`` rows of ``l`` values."""
+    l = q.shape[1]
+
+    def run(batches):
+        acc = np.zeros((d, l))
+        seen = False
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            xc = list_to_matrix(batch.column(0), d) - mean
+            acc += xc.T @ (xc @ q)
+            seen = True
+        if seen:
+            rows = pa.array(np.arange(d, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([rows, matrix_to_list(acc)], names=["row", "values"])
+
+    return run
+
+
+def fit_basis_randomized(
+    samples: DataFrame,
+    k: int,
+    vector: str = "pixels",
+    d: int = 900,
+    key: str = "sample_id",
+    oversample: int | None = None,
+    max_iterations: int = 40,
+    tolerance: float = 1e-6,
+    seed: int = 0,
+) -> PcaBasis:
+    """Leading ``k`` components by randomized subspace iteration on the covariance.
+
+    Every iteration is one pass over the data that returns ``C Q`` for the current
+    ``d x l`` basis ``Q`` (``l = k + oversample``), so the driver holds ``d x l`` values and
+    the ``d x d`` covariance is never formed: the method for vectors too wide for an exact
+    fit. ``oversample`` defaults to ``max(20, k // 2)``. Iteration stops when each of the
+    top ``k`` Ritz values changes by less than ``tolerance`` of itself; the Rayleigh-Ritz
+    step then gives eigenvalues and vectors.
+    """
+    checked = samples.select(require_valid_vector(vector, d, key).alias("v")).persist()
+    try:
+        stats = checked.select(
+            Summarizer.metrics("mean", "count").summary(array_to_vector("v")).alias("s")
+        ).first()["s"]
+        n = int(stats["count"])
+        check_k(k, n, d)
+        mean = np.asarray(stats["mean"].toArray(), dtype=np.float64)
+        extra = oversample if oversample is not None else max(20, k // 2)
+        l = min(d, n - 1, k + extra)
+        rng = np.random.default_rng(seed)
+        q, _ = np.linalg.qr(rng.standard_normal((d, l)))
+        previous = None
+        values = vectors = None
+        for _ in range(max_iterations):
+            parts = checked.mapInArrow(_covariance_times(d, mean, q), "row int, values array<double>")
+            summed = parts.groupBy("row").agg(
+                vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values")
+            ).collect()
+            y = np.zeros((d, l))
+            for r in summed:
+                y[r["row"]] = r["values"]
+            y /= n - 1
+            small = q.T @ y
+            small = (small + small.T) / 2.0
+            values, w = np.linalg.eigh(small)
+            order = np.argsort(values)[::-1]
+            values, vectors = values[order], q @ w[:, order]
+            top = values[:k]
+            if previous is not None and np.all(np.abs(top - previous) <= tolerance * np.abs(top)):
+                break
+            previous = top
+            q, _ = np.linalg.qr(y)
+        comps = fix_signs(vectors[:, :k].T.copy())
+        return PcaBasis(mean, np.arange(1, k + 1), values[:k].copy(), comps, n)
+    finally:
+        checked.unpersist()
+
+
+def pca_fit_randomized(samples: DataFrame, k: int = 63, vector: str = "pixels", d: int = 900, key: str = "sample_id") -> DataFrame:
+    """The leading components from :func:`fit_basis_randomized`, as a basis table."""
+    return fit_basis_randomized(samples, k, vector, d, key).to_frame(samples.sparkSession)

@@ -207,3 +207,7 @@ def reconstruction_rmse_report(spark: SparkSession, tables_dir: str) -> DataFram
     basis = pca.fit_basis(valid, GALLERY_K)
     return pca.reconstruction_rmse(valid, basis)
 
+
+
+def pca_fit_randomized_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pca.pca_fit_randomized(_valid(spark, tables_dir), k=DISTANCE_K)
