@@ -14,23 +14,28 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visage.session import checkpoint_root
 
+# Column holding each row's range partition inside the checkpointed data.
+PART = "_range_part"
+
 
 def sorted_partitions(df: DataFrame, order_cols, partitions: int | None = None) -> DataFrame:
     """Range-partition and sort ``df`` on ``order_cols``, then checkpoint it."""
     checkpoint_root(df.sparkSession)
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    return ordered.checkpoint(eager=True)
+    return ordered.withColumn(PART, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def _partition_id() -> int:
-    return TaskContext.get().partitionId()
+def _partition_of(batch: pa.RecordBatch) -> int:
+    """The range partition a batch came from, as stored with the checkpointed rows; the
+    task's own partition index can differ once the plan is combined with others."""
+    return int(batch.column(batch.schema.get_field_index(PART))[0].as_py())
 
 
 def _keys(batch: pa.RecordBatch, positions) -> pd.Series:
@@ -49,9 +54,11 @@ def _summaries(ordered: DataFrame, positions) -> list:
         n = changes = first_n = last_n = 0
         first = last = None
         first_open = True
+        pid = -1
         for b in batches:
             if b.num_rows == 0:
                 continue
+            pid = _partition_of(b)
             keys = _keys(b, positions)
             for k in keys:
                 if n == 0:
@@ -67,7 +74,7 @@ def _summaries(ordered: DataFrame, positions) -> list:
                 last = k
                 n += 1
         yield pa.RecordBatch.from_pydict(
-            {"pid": [_partition_id()], "n": [n], "first": [first], "first_n": [first_n], "last": [last], "last_n": [last_n], "changes": [changes]},
+            {"pid": [pid], "n": [n], "first": [first], "first_n": [first_n], "last": [last], "last_n": [last_n], "changes": [changes]},
             schema=pa.schema([("pid", pa.int32()), ("n", pa.int64()), ("first", pa.string()), ("first_n", pa.int64()), ("last", pa.string()), ("last_n", pa.int64()), ("changes", pa.int64())]),
         )
 
@@ -77,16 +84,19 @@ def _summaries(ordered: DataFrame, positions) -> list:
 
 
 def _append(ordered: DataFrame, out: str, per_batch) -> DataFrame:
-    names = ordered.columns
+    names = [c for c in ordered.columns if c != PART]
 
     def run(batches):
         state = {}
         for b in batches:
+            if b.num_rows == 0:
+                continue
             vals = per_batch(b, state)
-            yield pa.RecordBatch.from_arrays(list(b.columns) + [pa.array(vals, pa.int64())], names=names + [out])
+            cols = [b.column(b.schema.get_field_index(c)) for c in names]
+            yield pa.RecordBatch.from_arrays(cols + [pa.array(vals, pa.int64())], names=names + [out])
 
-    schema = T.StructType(ordered.schema.fields + [T.StructField(out, T.LongType())])
-    return ordered.mapInArrow(run, schema)
+    fields = [f for f in ordered.schema.fields if f.name != PART]
+    return ordered.mapInArrow(run, T.StructType(fields + [T.StructField(out, T.LongType())]))
 
 
 def with_row_index(df: DataFrame, order_cols, out: str = "row_index", partitions: int | None = None) -> DataFrame:
@@ -98,7 +108,7 @@ def with_row_index(df: DataFrame, order_cols, out: str = "row_index", partitions
         total += n
 
     def per_batch(b, state):
-        start = state.setdefault("next", offsets.get(_partition_id(), 0))
+        start = state.setdefault("next", offsets.get(_partition_of(b), 0))
         state["next"] = start + b.num_rows
         return np.arange(start, start + b.num_rows, dtype=np.int64)
 
@@ -120,7 +130,7 @@ def with_run_ids(df: DataFrame, order_cols, value_cols, out: str = "run_id", par
 
     def per_batch(b, state):
         if "current" not in state:
-            state["current"], state["prev"] = starts.get(_partition_id(), (0, None))
+            state["current"], state["prev"] = starts.get(_partition_of(b), (0, None))
         ids = np.empty(b.num_rows, dtype=np.int64)
         current, prev = state["current"], state["prev"]
         for i, k in enumerate(_keys(b, positions)):
@@ -149,7 +159,7 @@ def with_group_row_number(df: DataFrame, group_cols, order_cols, out: str = "row
 
     def per_batch(b, state):
         if "count" not in state:
-            state["count"], state["prev"] = offsets.get(_partition_id(), (0, None))
+            state["count"], state["prev"] = offsets.get(_partition_of(b), (0, None))
         out_vals = np.empty(b.num_rows, dtype=np.int64)
         count, prev = state["count"], state["prev"]
         for i, k in enumerate(_keys(b, positions)):
