@@ -8,6 +8,7 @@ the whole listing is ever placed in a single task.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,8 +80,6 @@ def transcode_files(files: DataFrame, codec, marker: str = ".HEIC", replacement:
     ``files`` holds ``(label, file, content)``; the result has the same columns. Nothing is
     written here, so the input is never changed.
     """
-    import pandas as pd
-
     @F.pandas_udf("binary")
     def convert(content: pd.Series) -> pd.Series:
         return content.map(lambda b: None if b is None else codec(bytes(b)))

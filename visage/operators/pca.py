@@ -330,19 +330,19 @@ def fit_basis_randomized(
     vector: str = "pixels",
     d: int = 900,
     key: str = "sample_id",
-    oversample: int | None = None,
-    max_iterations: int = 40,
-    tolerance: float = 1e-6,
+    block: int | None = None,
+    max_passes: int = 30,
+    tolerance: float = 1e-5,
     seed: int = 0,
 ) -> PcaBasis:
-    """Leading ``k`` components by randomized subspace iteration on the covariance.
-
-    Every iteration is one pass over the data that returns ``C Q`` for the current
-    ``d x l`` basis ``Q`` (``l = k + oversample``), so the driver holds ``d x l`` values and
-    the ``d x d`` covariance is never formed: the method for vectors too wide for an exact
-    fit. ``oversample`` defaults to ``max(20, k // 2)``. Iteration stops when each of the
-    top ``k`` Ritz values changes by less than ``tolerance`` of itself; the Rayleigh-Ritz
-    step then gives eigenvalues and vectors.
+    """Leading ``k`` components by a randomized block Krylov method on the covariance.
+
+    Each pass over the data returns ``C Q`` for the newest ``d x block`` block ``Q`` of a
+    Krylov space grown from a random start, so the driver holds ``d x (passes * block)``
+    values and the ``d x d`` covariance is never formed: the method for vectors too wide
+    for an exact fit. ``block`` defaults to ``k + max(20, k // 2)``. After every pass the
+    Rayleigh-Ritz values of the whole space are formed; the fit stops when each of the top
+    ``k`` changes by less than ``tolerance`` of itself, or when the space fills ``d``.
     """
     checked = samples.select(require_valid_vector(vector, d, key).alias("v")).persist()
     try:
@@ -352,32 +352,41 @@ def fit_basis_randomized(
         n = int(stats["count"])
         check_k(k, n, d)
         mean = np.asarray(stats["mean"].toArray(), dtype=np.float64)
-        extra = oversample if oversample is not None else max(20, k // 2)
-        l = min(d, n - 1, k + extra)
+        b = min(d, block if block is not None else k + max(20, k // 2))
         rng = np.random.default_rng(seed)
-        q, _ = np.linalg.qr(rng.standard_normal((d, l)))
-        previous = None
-        values = vectors = None
-        for _ in range(max_iterations):
-            parts = checked.mapInArrow(_covariance_times(d, mean, q), "row int, values array<double>")
+        q, _ = np.linalg.qr(rng.standard_normal((d, b)))
+        blocks, images = [q], []
+        previous = values = ritz = None
+        space = None
+        for _ in range(max_passes):
+            parts = checked.mapInArrow(_covariance_times(d, mean, blocks[-1]), "row int, values array<double>")
             summed = parts.groupBy("row").agg(
                 vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values")
             ).collect()
-            y = np.zeros((d, l))
+            y = np.zeros((d, blocks[-1].shape[1]))
             for r in summed:
                 y[r["row"]] = r["values"]
-            y /= n - 1
-            small = q.T @ y
-            small = (small + small.T) / 2.0
-            values, w = np.linalg.eigh(small)
-            order = np.argsort(values)[::-1]
-            values, vectors = values[order], q @ w[:, order]
+            images.append(y / (n - 1))
+            space = np.hstack(blocks)
+            small = space.T @ np.hstack(images)
+            vals, w = np.linalg.eigh((small + small.T) / 2.0)
+            order = np.argsort(vals)[::-1]
+            values, ritz = vals[order], w[:, order]
             top = values[:k]
             if previous is not None and np.all(np.abs(top - previous) <= tolerance * np.abs(top)):
                 break
             previous = top
-            q, _ = np.linalg.qr(y)
-        comps = fix_signs(vectors[:, :k].T.copy())
+            rest = d - space.shape[1]
+            if rest <= 0:
+                break
+            nxt = images[-1] - space @ (space.T @ images[-1])
+            nxt = nxt - space @ (space.T @ nxt)
+            nq, rr = np.linalg.qr(nxt[:, : min(b, rest)])
+            keep = np.abs(np.diag(rr)) > 1e-10 * max(1.0, float(np.abs(rr).max()))
+            if not keep.any():
+                break
+            blocks.append(nq[:, keep])
+        comps = fix_signs((space @ ritz[:, :k]).T.copy())
         return PcaBasis(mean, np.arange(1, k + 1), values[:k].copy(), comps, n)
     finally:
         checked.unpersist()
