@@ -34,3 +34,35 @@ def test_group_row_numbers_match_a_window(spark):
     ordered = pdf.sort_values(["label", "t", "id"])
     expected = ordered.groupby("label").cumcount() + 1
     assert got == dict(zip(ordered["id"], expected))
+
+
+def test_numbering_across_small_batches_and_null_labels(spark):
+    rng = np.random.default_rng(5)
+    n = 400
+    labels = rng.choice(["hot", "hot", "hot", "a", "b", None], n)
+    pdf = pd.DataFrame({"id": rng.permutation(n).astype(np.int64), "t": rng.integers(0, 20, n), "label": labels})
+    df = spark.createDataFrame(pdf, "id bigint, t bigint, label string").repartition(5)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        runs = {r["id"]: r["run"] for r in with_run_ids(df, ["t", "id"], ["label"], "run", partitions=4).collect()}
+        rn = {r["id"]: r["rn"] for r in with_group_row_number(df, ["label"], ["t", "id"], "rn", partitions=6).collect()}
+        pos = {r["id"]: r["pos"] for r in with_row_index(df, ["t", "id"], "pos", partitions=3).collect()}
+    finally:
+        spark.conf.set(key, old)
+    ordered = pdf.sort_values(["t", "id"])
+    lab = ordered["label"].fillna("\0null")
+    assert runs == dict(zip(ordered["id"], (lab != lab.shift()).cumsum() - 1))
+    assert pos == dict(zip(ordered["id"], range(n)))
+    # nulls sort first, and rows with a null label form one group
+    by_group = pdf.assign(g=pdf["label"].fillna("\0null")).sort_values(["g", "t", "id"])
+    assert rn == dict(zip(by_group["id"], by_group.groupby("g").cumcount() + 1))
+
+
+def test_row_index_survives_a_union_with_other_rows(spark):
+    pdf, df = _frame(spark, n=300)
+    numbered = with_row_index(df, ["id"], "pos", partitions=4)
+    extra = spark.createDataFrame([(10_000, -1)], "id bigint, pos bigint")
+    got = {r["id"]: r["pos"] for r in extra.unionByName(numbered.select("id", "pos")).collect()}
+    assert got == {**{i: i for i in range(300)}, 10_000: -1}
