@@ -304,26 +304,48 @@ def mean_vector(samples: DataFrame, vector: str = "pixels", d: int = 900, key: s
     )
 
 
-def _covariance_times(d: int, mean: np.ndarray, q: np.ndarray):
-    """Per partition: ``(x - mean)' ((x - mean) q)`` as ``d`` rows of ``l`` values."""
+def _covariance_times(d: int, shift: np.ndarray, q: np.ndarray):
+    """Per partition: ``(x - shift)' ((x - shift) q)`` as rows ``0..d-1`` of ``l`` values,
+    then row ``d`` with the ``d`` sums of ``x - shift`` and row ``d + 1`` with the count."""
     l = q.shape[1]
 
     def run(batches):
         acc = np.zeros((d, l))
-        seen = False
+        total = np.zeros(d)
+        n = 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            xc = list_to_matrix(batch.column(0), d) - mean
+            xc = list_to_matrix(batch.column(0), d) - shift
             acc += xc.T @ (xc @ q)
-            seen = True
-        if seen:
-            rows = pa.array(np.arange(d, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([rows, matrix_to_list(acc)], names=["row", "values"])
+            total += xc.sum(axis=0)
+            n += xc.shape[0]
+        if n:
+            rows = pa.array(np.arange(d + 2, dtype=np.int32))
+            values = pa.concat_arrays(
+                [matrix_to_list(acc), matrix_to_list(total[None, :]), matrix_to_list(np.array([[float(n)]]))]
+            )
+            yield pa.RecordBatch.from_arrays([rows, values], names=["row", "values"])
 
     return run
 
 
+def _covariance_product(checked: DataFrame, d: int, shift: np.ndarray, q: np.ndarray):
+    """``(n, mean, C q)`` for the covariance ``C`` (divisor ``n - 1``), in one pass."""
+    parts = checked.mapInArrow(_covariance_times(d, shift, q), "row int, values array<double>")
+    summed = parts.groupBy("row").agg(
+        vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values")
+    ).collect()
+    by_row = {r["row"]: np.asarray(r["values"], dtype=np.float64) for r in summed}
+    n = int(round(by_row[d + 1][0]))
+    total = by_row[d]
+    raw = np.vstack([by_row[i] for i in range(d)])
+    centre = total / n
+    # (x - shift) = (x - mean) + centre, so the centred product loses n centre (centre' q)
+    product = (raw - n * np.outer(centre, centre @ q)) / (n - 1)
+    return n, shift + centre, product
+
+
 def fit_basis_randomized(
     samples: DataFrame,
     k: int,
@@ -340,33 +362,28 @@ def fit_basis_randomized(
     Each pass over the data returns ``C Q`` for the newest ``d x block`` block ``Q`` of a
     Krylov space grown from a random start, so the driver holds ``d x (passes * block)``
     values and the ``d x d`` covariance is never formed: the method for vectors too wide
-    for an exact fit. ``block`` defaults to ``k + max(20, k // 2)``. After every pass the
-    Rayleigh-Ritz values of the whole space are formed; the fit stops when each of the top
-    ``k`` changes by less than ``tolerance`` of itself, or when the space fills ``d``.
+    for an exact fit. ``block`` defaults to ``3 k``: a wider block needs fewer passes, and
+    each pass costs a full read of the data. The first pass also yields the row count and
+    the mean. After every pass the Rayleigh-Ritz values of the whole space are formed; the
+    fit stops when each of the top ``k`` changes by less than ``tolerance`` of itself, or
+    when the space fills ``d``.
     """
     checked = samples.select(require_valid_vector(vector, d, key).alias("v")).persist()
     try:
-        stats = checked.select(
-            Summarizer.metrics("mean", "count").summary(array_to_vector("v")).alias("s")
-        ).first()["s"]
-        n = int(stats["count"])
-        check_k(k, n, d)
-        mean = np.asarray(stats["mean"].toArray(), dtype=np.float64)
-        b = min(d, block if block is not None else k + max(20, k // 2))
+        first = checked.first()
+        if first is None:
+            raise ValueError("no rows to fit")
+        # shifting by one data row keeps the centring from cancelling digits
+        shift = np.asarray(first[0], dtype=np.float64)
+        b = min(d, block if block is not None else 3 * k)
         rng = np.random.default_rng(seed)
         q, _ = np.linalg.qr(rng.standard_normal((d, b)))
-        blocks, images = [q], []
+        n, mean, y = _covariance_product(checked, d, shift, q)
+        check_k(k, n, d)
+        blocks, images = [q], [y]
         previous = values = ritz = None
         space = None
         for _ in range(max_passes):
-            parts = checked.mapInArrow(_covariance_times(d, mean, blocks[-1]), "row int, values array<double>")
-            summed = parts.groupBy("row").agg(
-                vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values")
-            ).collect()
-            y = np.zeros((d, blocks[-1].shape[1]))
-            for r in summed:
-                y[r["row"]] = r["values"]
-            images.append(y / (n - 1))
             space = np.hstack(blocks)
             small = space.T @ np.hstack(images)
             vals, w = np.linalg.eigh((small + small.T) / 2.0)
@@ -386,6 +403,7 @@ def fit_basis_randomized(
             if not keep.any():
                 break
             blocks.append(nq[:, keep])
+            images.append(_covariance_product(checked, d, mean, blocks[-1])[2])
         comps = fix_signs((space @ ritz[:, :k]).T.copy())
         return PcaBasis(mean, np.arange(1, k + 1), values[:k].copy(), comps, n)
     finally:
