@@ -86,3 +86,19 @@ def test_invalid_vectors_fail_the_fit(spark):
     nulls = spark.createDataFrame([(0, [1.0, None]), (1, None)], "sample_id bigint, pixels array<double>")
     with pytest.raises(Exception, match="invalid vector"):
         pca.mean_vector(nulls.where(F.col("sample_id") >= 0), d=2).collect()
+
+
+@pytest.mark.parametrize(
+    "vector, reason",
+    [(None, "null"), ([1.0, 2.0], "length"), ([1.0, None, 3.0], "null_value"), ([1.0, float("inf"), None], "null_value"),
+     ([1.0, float("nan"), 3.0], "non_finite"), ([float("-inf"), 1.0, 2.0], "non_finite")],
+)
+def test_batch_check_names_the_row_and_the_first_reason(vector, reason):
+    import pyarrow as pa
+
+    from visage.operators.arrow import list_to_matrix
+
+    column = pa.array([[0.0, 1.0, 2.0], vector, [3.0, 4.0, 5.0]], pa.list_(pa.float64()))
+    with pytest.raises(ValueError, match=f"row 12: {reason}$"):
+        list_to_matrix(column, 3, pa.array([11, 12, 13]))
+    assert list_to_matrix(column.take([0, 2]), 3).tolist() == [[0.0, 1.0, 2.0], [3.0, 4.0, 5.0]]

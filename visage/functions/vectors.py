@@ -20,14 +20,21 @@ def _col(c) -> Column:
 
 
 def vector_problem(vector, d: int) -> Column:
-    """The first reason ``vector`` is unusable as a ``d``-value vector, or null if it is fine."""
+    """The first reason ``vector`` is unusable as a ``d``-value vector, or null if it is fine.
+
+    NaN sorts above every number, so ``array_max`` finds NaN and positive infinity and
+    ``array_min`` negative infinity without a per-element lambda.
+    """
     v = _col(vector)
     inf = F.lit(float("inf"))
     return (
         F.when(v.isNull(), F.lit(REASON_NULL))
         .when(F.size(v) != F.lit(d), F.lit(REASON_LENGTH))
         .when(F.exists(v, lambda x: x.isNull()), F.lit(REASON_NULL_VALUE))
-        .when(F.exists(v, lambda x: F.isnan(x) | (F.abs(x) == inf)), F.lit(REASON_NON_FINITE))
+        .when(
+            F.isnan(F.array_max(v)) | (F.array_max(v) == inf) | (F.array_min(v) == -inf),
+            F.lit(REASON_NON_FINITE),
+        )
     )
 
 

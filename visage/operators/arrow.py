@@ -11,18 +11,37 @@ import pyarrow as pa
 BLOCK_ROWS = 64
 
 
-def list_to_matrix(column, d: int) -> np.ndarray:
-    """A list column whose rows all hold ``d`` values, as an ``n x d`` float64 matrix."""
+def list_to_matrix(column, d: int, keys=None) -> np.ndarray:
+    """A list column whose rows all hold ``d`` finite values, as an ``n x d`` float64 matrix.
+
+    Any other row raises an error; with ``keys`` (a column of row ids) the error names the
+    first such row and the first reason that applies: ``null``, ``length``, ``null_value``
+    or ``non_finite``.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     n = len(column)
     if n == 0:
         return np.zeros((0, d))
     lengths = column.value_lengths().to_numpy(zero_copy_only=False)
-    if column.null_count or (lengths != d).any():
-        raise ValueError(f"expected {n} vectors of {d} values")
-    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    return values.reshape(n, d)
+    nulls = column.is_null().to_numpy(zero_copy_only=False)
+    bad_length = ~nulls & (lengths != d)
+    if nulls.any() or bad_length.any():
+        row = int(np.argmax(nulls | bad_length))
+        _invalid(keys, row, "null" if nulls[row] else "length")
+    flat = column.flatten()
+    values = flat.to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(n, d)
+    finite = np.isfinite(values)
+    if not finite.all():
+        row = int(np.argmin(finite.all(axis=1)))
+        null_values = flat.slice(row * d, d).null_count
+        _invalid(keys, row, "null_value" if null_values else "non_finite")
+    return values
+
+
+def _invalid(keys, row: int, reason: str) -> None:
+    where = f"row {keys[row].as_py()}" if keys is not None else f"batch row {row}"
+    raise ValueError(f"invalid vector in {where}: {reason}")
 
 
 def matrix_to_list(matrix: np.ndarray) -> pa.ListArray:

@@ -99,7 +99,7 @@ def _moment_partials(d: int, shift: np.ndarray):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = list_to_matrix(batch.column(0), d) - shift
+            x = list_to_matrix(batch.column(1), d, batch.column(0)) - shift
             n += x.shape[0]
             total += x.sum(axis=0)
             cross += x.T @ x
@@ -115,13 +115,11 @@ def _moment_partials(d: int, shift: np.ndarray):
 def vector_moments(samples: DataFrame, vector: str, d: int, key: str = "sample_id"):
     """``(n, mean, covariance)`` of the vectors, from one pass over the data.
 
-    An invalid vector (null, wrong length, null or non-finite element) fails the job.
+    An invalid vector (null, wrong length, null or non-finite element) fails the job,
+    naming the row; the check runs on the batches the task already holds.
     """
-    checked = samples.select(require_valid_vector(vector, d, key).alias("v"))
-    first = checked.first()
-    if first is None:
-        raise ValueError("no rows to fit")
-    shift = np.asarray(first[0], dtype=np.float64)
+    checked = samples.select(F.col(key).alias("k"), F.col(vector).alias("v"))
+    shift = _first_vector(checked, d)
     partials = checked.mapInArrow(_moment_partials(d, shift), "row int, values array<double>")
     summed = (
         partials.groupBy("row")
@@ -138,6 +136,15 @@ def vector_moments(samples: DataFrame, vector: str, d: int, key: str = "sample_i
     return n, mean, cov
 
 
+def _first_vector(checked: DataFrame, d: int) -> np.ndarray:
+    """The vector of the first ``(k, v)`` row, which must be valid; an error without rows."""
+    first = checked.first()
+    if first is None:
+        raise ValueError("no rows to fit")
+    column = pa.array([first["v"]], pa.list_(pa.float64()))
+    return list_to_matrix(column, d, pa.array([first["k"]]))[0]
+
+
 def check_k(k: int, n: int, d: int) -> None:
     if k < 1 or k > min(n - 1, d):
         raise ValueError(f"k = {k} must be between 1 and min(N - 1, d) = {min(n - 1, d)}")
@@ -190,12 +197,12 @@ def pca_project(samples: DataFrame, basis, vector: str = "pixels", out: str = "z
 
     def run(batches):
         for batch in batches:
-            x = list_to_matrix(batch.column(vec_pos), d)
+            x = list_to_matrix(batch.column(vec_pos), d, batch.column(vec_pos + 1))
             z = project_rows(x - mean, basis_t)
             cols = [batch.column(i) for i in range(vec_pos)] + [matrix_to_list(z)]
             yield pa.RecordBatch.from_arrays(cols, names=keep + [out])
 
-    checked = samples.select(*keep, require_valid_vector(vector, d, key).alias(vector))
+    checked = samples.select(*keep, F.col(vector), F.col(key).alias("_key"))
     schema = _passthrough_schema(samples, keep, T.StructField(out, T.ArrayType(T.DoubleType())))
     return checked.mapInArrow(run, schema)
 
@@ -238,7 +245,7 @@ def reconstruction_rmse(samples: DataFrame, basis, vector: str = "pixels", key:
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = list_to_matrix(batch.column(0), d)
+            x = list_to_matrix(batch.column(1), d, batch.column(0))
             z = project_rows(x - mean, basis_t)
             r = project_rows(z, comps)
             sq[0] += float(np.square(r - x).sum())
@@ -250,7 +257,7 @@ def reconstruction_rmse(samples: DataFrame, basis, vector: str = "pixels", key:
                 names=["add_mean", "n_rows", "sq"],
             )
 
-    checked = samples.select(require_valid_vector(vector, d, key).alias("v"))
+    checked = samples.select(F.col(key).alias("k"), F.col(vector).alias("v"))
     partial = checked.mapInArrow(run, "add_mean boolean, n_rows bigint, sq double")
     return (
         partial.groupBy("add_mean")
@@ -316,7 +323,7 @@ def _covariance_times(d: int, shift: np.ndarray, q: np.ndarray):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            xc = list_to_matrix(batch.column(0), d) - shift
+            xc = list_to_matrix(batch.column(1), d, batch.column(0)) - shift
             acc += xc.T @ (xc @ q)
             total += xc.sum(axis=0)
             n += xc.shape[0]
@@ -368,13 +375,10 @@ def fit_basis_randomized(
     fit stops when each of the top ``k`` changes by less than ``tolerance`` of itself, or
     when the space fills ``d``.
     """
-    checked = samples.select(require_valid_vector(vector, d, key).alias("v")).persist()
+    checked = samples.select(F.col(key).alias("k"), F.col(vector).alias("v")).persist()
     try:
-        first = checked.first()
-        if first is None:
-            raise ValueError("no rows to fit")
         # shifting by one data row keeps the centring from cancelling digits
-        shift = np.asarray(first[0], dtype=np.float64)
+        shift = _first_vector(checked, d)
         b = min(d, block if block is not None else 3 * k)
         rng = np.random.default_rng(seed)
         q, _ = np.linalg.qr(rng.standard_normal((d, b)))
