@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 
 from visage.functions.names import ends_with_suffix, nfc, thumbnail_name
 
-# Box tables up to this many rows are broadcast to the photos they are joined with.
-BROADCAST_BOXES = 5_000_000
+# Box tables up to this many rows (five ints and a long, about 40 bytes each, so 40 MB)
+# are broadcast to the photos they are joined with.
+BROADCAST_BOXES = 1_000_000
 FACE_SIDE = 30
 MIN_FACE = 250
 
@@ -182,14 +183,15 @@ def _per_image(df: DataFrame, keep, fn, out_fields) -> DataFrame:
     return source.mapInArrow(run, schema)
 
 
-def to_gray(photos: DataFrame, key: str = "photo_id") -> DataFrame:
-    """``(key, height, width, pixels)``: row-major gray values of every decodable image."""
+def to_gray(photos: DataFrame, key: str = "photo_id", keep=()) -> DataFrame:
+    """``(key, *keep, height, width, pixels)``: row-major gray values of every decodable image."""
     fields = [
         T.StructField("height", T.IntegerType()),
         T.StructField("width", T.IntegerType()),
         T.StructField("pixels", T.ArrayType(T.IntegerType())),
     ]
-    return _per_image(photos, [key], lambda img: (img.shape[0], img.shape[1], gray_array(img).reshape(-1)), fields)
+    cols = [key] + [c for c in keep if c != key]
+    return _per_image(photos, cols, lambda img: (img.shape[0], img.shape[1], gray_array(img).reshape(-1)), fields)
 
 
 def resize(images: DataFrame, key: str = "file_id", side: int = FACE_SIDE) -> DataFrame:

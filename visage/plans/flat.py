@@ -56,9 +56,7 @@ def flat_folder_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     dictionary = write_table(catalog.label_ids_by_name(with_image, PREFIX), f"{out}/dictionary")
     n_labels = dictionary.count()
     side = F.broadcast(dictionary) if n_labels <= BROADCAST_LABELS else dictionary
-    gray = images.to_gray(with_image.select("file_id", "file", "image"), key="file_id")
-    labelled = with_image.select("file_id", "file", prefix_label("file", PREFIX).alias("label"))
-    rows = labelled.join(side, "label").join(gray, "file_id").select(
-        "file_id", "file", "label", "label_id", "height", "width", "pixels"
-    )
+    labelled = with_image.select("file_id", "file", prefix_label("file", PREFIX).alias("label"), "image")
+    gray = images.to_gray(labelled, key="file_id", keep=["file", "label"])
+    rows = gray.join(side, "label").select("file_id", "file", "label", "label_id", "height", "width", "pixels")
     return write_table(rows, f"{out}/images")
