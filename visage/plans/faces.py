@@ -85,7 +85,7 @@ def closest_sample_pair_query(spark: SparkSession, tables_dir: str) -> DataFrame
     pair = cls.closest_class_pair(cls.class_centroids(samples), d=DIM).collect()
     if not pair:
         return spark.createDataFrame([], "sample_a bigint, sample_b bigint, file_a string, file_b string, distance double")
-    return cls.closest_sample_pair(samples, pair[0]["label_a"], pair[0]["label_b"], d=DIM)
+    return cls.closest_sample_pair(samples, pair[0]["label_a"], pair[0]["label_b"], d=DIM, project="sum")
 
 
 def cross_class_distances_query(spark: SparkSession, tables_dir: str) -> DataFrame:
