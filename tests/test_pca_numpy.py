@@ -102,3 +102,12 @@ def test_batch_check_names_the_row_and_the_first_reason(vector, reason):
     with pytest.raises(ValueError, match=f"row 12: {reason}$"):
         list_to_matrix(column, 3, pa.array([11, 12, 13]))
     assert list_to_matrix(column.take([0, 2]), 3).tolist() == [[0.0, 1.0, 2.0], [3.0, 4.0, 5.0]]
+
+
+def test_fit_is_the_same_over_many_input_partitions(fitted):
+    samples, x, basis = fitted
+    spread = samples.repartition(37)
+    assert pca.folding_tasks(spread).rdd.getNumPartitions() <= spread.sparkSession.sparkContext.defaultParallelism
+    again = pca.fit_basis(spread, 63)
+    assert np.allclose(again.mean, basis.mean, rtol=1e-12)
+    assert np.allclose(again.eigenvalues, basis.eigenvalues, rtol=1e-9)

@@ -4,10 +4,11 @@ The fit is centred and unscaled: the mean over all rows, the covariance with div
 N - 1, eigenvalues in descending order, and each component a unit eigenvector whose
 largest-magnitude entry is positive (lowest index on ties).
 
-Scale: the data is read once. Every partition folds its rows into a d x d moment matrix
-with BLAS inside an Arrow-batched task, the partial matrices are summed by Spark, and
-only the d x d covariance reaches the driver (6.5 MB at d = 900), however many rows
-there are. Projection ships the k x d basis to the tasks and never shuffles.
+Scale: the data is read once. Every task folds its rows into a d x d moment matrix with
+BLAS inside an Arrow-batched stage; there are at most as many tasks as cores, so the
+partial matrices Spark shuffles and sums do not grow with the data; only the d x d
+covariance reaches the driver (6.5 MB at d = 900), however many rows there are.
+Projection ships the k x d basis to the tasks and never shuffles.
 """
 
 from __future__ import annotations
@@ -112,6 +113,18 @@ def _moment_partials(d: int, shift: np.ndarray):
     return run
 
 
+def folding_tasks(df: DataFrame) -> DataFrame:
+    """``df`` read by at most as many tasks as the cluster has cores.
+
+    Each task of a folding stage returns one ``d``-row partial matrix, so the partials
+    that Spark shuffles and sums grow with the task count, not with the data: at
+    d = 900 one partial is 6.5 MB. Merging input partitions is a narrow step (no
+    shuffle); each task simply reads more of them.
+    """
+    slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return df.coalesce(slots) if df.rdd.getNumPartitions() > slots else df
+
+
 def vector_moments(samples: DataFrame, vector: str, d: int, key: str = "sample_id"):
     """``(n, mean, covariance)`` of the vectors, from one pass over the data.
 
@@ -120,7 +133,7 @@ def vector_moments(samples: DataFrame, vector: str, d: int, key: str = "sample_i
     """
     checked = samples.select(F.col(key).alias("k"), F.col(vector).alias("v"))
     shift = _first_vector(checked, d)
-    partials = checked.mapInArrow(_moment_partials(d, shift), "row int, values array<double>")
+    partials = folding_tasks(checked).mapInArrow(_moment_partials(d, shift), "row int, values array<double>")
     summed = (
         partials.groupBy("row")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
@@ -339,7 +352,7 @@ def _covariance_times(d: int, shift: np.ndarray, q: np.ndarray):
 
 def _covariance_product(checked: DataFrame, d: int, shift: np.ndarray, q: np.ndarray):
     """``(n, mean, C q)`` for the covariance ``C`` (divisor ``n - 1``), in one pass."""
-    parts = checked.mapInArrow(_covariance_times(d, shift, q), "row int, values array<double>")
+    parts = folding_tasks(checked).mapInArrow(_covariance_times(d, shift, q), "row int, values array<double>")
     summed = parts.groupBy("row").agg(
         vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values")
     ).collect()
