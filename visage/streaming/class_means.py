@@ -22,16 +22,21 @@ from visage.operators.validate import DIM, split_valid
 
 def _fold_batch(table_dir: str, d: int):
     def fold(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("label", nfc("label"))
-        valid, quarantine = split_valid(rows, d)
-        quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{table_dir}/quarantine/batch_id={batch_id}"
-        )
-        partial = valid.groupBy("label").agg(
-            F.count(F.lit(1)).alias("n"),
-            vector_to_array(Summarizer.sum(array_to_vector("pixels"))).alias("total"),
-        )
-        partial.write.mode("overwrite").parquet(f"{table_dir}/partials/batch_id={batch_id}")
+        # both outputs read the batch once; a lost cached block is recomputed from the
+        # batch's own input files
+        rows = batch.select("sample_id", nfc("label").alias("label"), "pixels").persist()
+        try:
+            valid, quarantine = split_valid(rows, d)
+            quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+                f"{table_dir}/quarantine/batch_id={batch_id}"
+            )
+            partial = valid.groupBy("label").agg(
+                F.count(F.lit(1)).alias("n"),
+                vector_to_array(Summarizer.sum(array_to_vector("pixels"))).alias("total"),
+            )
+            partial.write.mode("overwrite").parquet(f"{table_dir}/partials/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
 
     return fold
 
