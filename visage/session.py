@@ -9,13 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Time stamps are compared in UTC; AQE re-plans
-# joins and coalesces small shuffle partitions at run time.
+# joins and coalesces small shuffle partitions at run time. Streaming state (the ingest
+# stream remembers every box it has seen) lives in RocksDB, on disk, rather than in
+# executor memory.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
