@@ -55,3 +55,23 @@ def test_stream_ingest_equals_batch_ingest(spark, test_data_dir):
     ok, message = same_rows([tuple(r) for r in got.select(cols).collect()], [tuple(r) for r in expected.collect()])
     assert ok, message
     assert got.groupBy("photo_id", "x", "y", "w", "h").count().where(F.col("count") > 1).count() == 0
+
+
+def test_compacted_class_table_equals_the_batch_answer(spark, test_data_dir):
+    tables = f"{test_data_dir}/odd"
+    work = tempfile.mkdtemp(prefix="visage-stream-")
+    samples = read_face_samples(spark, tables)
+    n_files = _stage(samples, "ingested_at", f"{work}/in", slices=7)
+    stream = spark.readStream.schema(schemas.FACE_SAMPLES).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    first = start_class_means(stream, f"{work}/classes", f"{work}/ckpt", available_now=False, compact_every=2)
+    while first.lastProgress is None or first.lastProgress["batchId"] < 2:
+        first.awaitTermination(0.5)
+    first.stop()
+    again = spark.readStream.schema(schemas.FACE_SAMPLES).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    start_class_means(again, f"{work}/classes", f"{work}/ckpt", compact_every=2).awaitTermination()
+    snapshots = sorted(int(f.split("=")[1]) for f in os.listdir(f"{work}/classes/classes") if f.startswith("upto="))
+    assert snapshots == list(range(1, n_files, 2))
+    got = [tuple(r) for r in class_means(spark, f"{work}/classes").collect()]
+    expected = classes.class_centroids(valid_samples(samples.withColumn("label", nfc("label")))).collect()
+    ok, message = same_rows(got, [tuple(r) for r in expected])
+    assert ok, message

@@ -3,8 +3,11 @@
 Every micro-batch is folded into per-label partial sums (count and element-wise sum),
 written under the batch's id. A replayed batch overwrites its own partials, so a restart
 neither loses nor double-counts rows, whatever the arrival order; late rows simply land
-in a later batch. The class table is the sum of all partials, so the state is the
-partials table plus the stream's checkpoint of which input has been read.
+in a later batch. Every ``compact_every`` batches the class table is compacted: the
+previous snapshot plus the partials since then are summed into a new snapshot named by
+the batch id, so reading the table costs one snapshot and a few partials however long
+the stream has run. A replayed compaction rebuilds its snapshot from the one before it.
+The state is these tables plus the stream's checkpoint of which input has been read.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from visage.functions.names import nfc
@@ -20,7 +24,49 @@ from visage.functions.vectors import element_mean
 from visage.operators.validate import DIM, split_valid
 
 
-def _fold_batch(table_dir: str, d: int):
+# Batches between two snapshots of the class table.
+COMPACT_EVERY = 16
+SUMS_SCHEMA = "label string, n bigint, total array<double>"
+
+
+def _sum_by_label(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("label").agg(
+        F.sum("n").alias("n"),
+        vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("total"),
+    )
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None):
+    """``(upto, rows)`` of the newest snapshot (older than batch ``before`` if given), or
+    ``(-1, None)`` when there is none."""
+    try:
+        snaps = spark.read.parquet(f"{table_dir}/classes")
+    except AnalysisException:
+        return -1, None
+    if before is not None:
+        snaps = snaps.where(F.col("upto") < before)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return -1, None
+    return int(upto), snaps.where(F.col("upto") == upto).select("label", "n", "total")
+
+
+def _sums_since(spark: SparkSession, table_dir: str, upto: int, snapshot, last: int | None = None) -> DataFrame:
+    partials = spark.read.parquet(f"{table_dir}/partials").where(F.col("batch_id") > upto)
+    if last is not None:
+        partials = partials.where(F.col("batch_id") <= last)
+    parts = partials.select("label", "n", "total")
+    return _sum_by_label(parts if snapshot is None else snapshot.unionByName(parts))
+
+
+def compact(spark: SparkSession, table_dir: str, batch_id: int) -> None:
+    """Write the class sums over batches ``0..batch_id`` as the snapshot ``upto=batch_id``."""
+    upto, snapshot = _latest_snapshot(spark, table_dir, before=batch_id)
+    sums = _sums_since(spark, table_dir, upto, snapshot, last=batch_id)
+    sums.write.mode("overwrite").parquet(f"{table_dir}/classes/upto={batch_id}")
+
+
+def _fold_batch(table_dir: str, d: int, compact_every: int = COMPACT_EVERY):
     def fold(batch: DataFrame, batch_id: int) -> None:
         # both outputs read the batch once; a lost cached block is recomputed from the
         # batch's own input files
@@ -37,13 +83,16 @@ def _fold_batch(table_dir: str, d: int):
             partial.write.mode("overwrite").parquet(f"{table_dir}/partials/batch_id={batch_id}")
         finally:
             rows.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table_dir, batch_id)
 
     return fold
 
 
-def start_class_means(samples: DataFrame, table_dir: str, checkpoint_dir: str, d: int = DIM, available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
+def start_class_means(samples: DataFrame, table_dir: str, checkpoint_dir: str, d: int = DIM, available_now: bool = True, query_name: str | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start folding a stream of face samples into the class table at ``table_dir``."""
-    writer = samples.writeStream.foreachBatch(_fold_batch(table_dir, d)).option("checkpointLocation", checkpoint_dir)
+    fold = _fold_batch(table_dir, d, compact_every)
+    writer = samples.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -52,12 +101,9 @@ def start_class_means(samples: DataFrame, table_dir: str, checkpoint_dir: str, d
 
 
 def class_means(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``(label, n, mean)`` from the partials written so far."""
-    partials = spark.read.parquet(f"{table_dir}/partials")
-    summed = partials.groupBy("label").agg(
-        F.sum("n").alias("n"),
-        vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("total"),
-    )
+    """``(label, n, mean)``: the newest snapshot plus the partials written since."""
+    upto, snapshot = _latest_snapshot(spark, table_dir)
+    summed = _sums_since(spark, table_dir, upto, snapshot)
     return summed.where(F.col("n") > 0).select("label", "n", element_mean("total", "n").alias("mean"))
 
 
