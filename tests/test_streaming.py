@@ -75,3 +75,17 @@ def test_compacted_class_table_equals_the_batch_answer(spark, test_data_dir):
     expected = classes.class_centroids(valid_samples(samples.withColumn("label", nfc("label")))).collect()
     ok, message = same_rows(got, [tuple(r) for r in expected])
     assert ok, message
+
+
+def test_a_replayed_batch_is_read_once(spark):
+    from visage.streaming.batches import read_batches, write_batch
+
+    work = tempfile.mkdtemp(prefix="visage-batches-")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    write_batch(first, work, "batch_id", 0)
+    write_batch(first, work, "batch_id", 0)  # the same batch run again after a restart
+    write_batch(spark.createDataFrame([(3, "c")], "id bigint, v string"), work, "batch_id", 1)
+    write_batch(spark.createDataFrame([], "id bigint, v string"), work, "batch_id", 2)
+    got = sorted(tuple(r) for r in read_batches(spark, work, "batch_id", "id bigint, v string").collect())
+    assert got == [(1, "a", 0), (2, "b", 0), (3, "c", 1)]
+    assert read_batches(spark, work + "/none", "batch_id", "id bigint, v string").count() == 0

@@ -1,0 +1,38 @@
+"""Append-only storage for the output of streaming micro-batches.
+
+A micro-batch that was cut short is run again after a restart with the same input. Its
+output is never rewritten: every run of a batch writes a new folder
+``<key>=<batch id>/attempt=<random id>``, and Spark's committer publishes that folder's
+files only once the write has finished. Readers keep one attempt per batch; all finished
+attempts of a batch hold the same rows, so none is lost or counted twice, and nothing
+written earlier is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+ATTEMPT = "attempt"
+
+
+def write_batch(df: DataFrame, table_dir: str, key: str, batch_id: int) -> None:
+    """Write ``df`` as a new attempt of batch ``batch_id`` under ``table_dir``."""
+    df.write.mode("errorifexists").parquet(f"{table_dir}/{key}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, table_dir: str, key: str, schema: str | T.StructType) -> DataFrame:
+    """All batches written so far, one attempt each, with ``key`` as a column."""
+    data = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+    full = T.StructType(list(data.fields) + [T.StructField(key, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
+    try:
+        rows = spark.read.schema(full).parquet(table_dir)
+    except AnalysisException:
+        # nothing has been written yet
+        return spark.createDataFrame([], T.StructType(list(data.fields) + [T.StructField(key, T.LongType())]))
+    chosen = rows.groupBy(key).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return rows.join(chosen, [key, ATTEMPT]).select(*[f.name for f in data.fields], key)

@@ -1,9 +1,9 @@
 """Each person's face count and mean face, kept current while samples stream in.
 
 Every micro-batch is folded into per-label partial sums (count and element-wise sum),
-written under the batch's id. A replayed batch overwrites its own partials, so a restart
-neither loses nor double-counts rows, whatever the arrival order; late rows simply land
-in a later batch. Every ``compact_every`` batches the class table is compacted: the
+written under the batch's id (see :mod:`visage.streaming.batches`): a replayed batch
+writes a new attempt and readers keep one per batch, so a restart neither loses nor
+double-counts rows, whatever the arrival order; late rows simply land in a later batch. Every ``compact_every`` batches the class table is compacted: the
 previous snapshot plus the partials since then are summed into a new snapshot named by
 the batch id, so reading the table costs one snapshot and a few partials however long
 the stream has run. A replayed compaction rebuilds its snapshot from the one before it.
@@ -16,17 +16,18 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from visage.functions.names import nfc
 from visage.functions.vectors import element_mean
 from visage.operators.validate import DIM, split_valid
+from visage.streaming.batches import read_batches, write_batch
 
 
 # Batches between two snapshots of the class table.
 COMPACT_EVERY = 16
 SUMS_SCHEMA = "label string, n bigint, total array<double>"
+QUARANTINE_SCHEMA = "sample_id bigint, reason string, n_values int"
 
 
 def _sum_by_label(parts: DataFrame) -> DataFrame:
@@ -36,13 +37,18 @@ def _sum_by_label(parts: DataFrame) -> DataFrame:
     )
 
 
+def _partials(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_batches(spark, f"{table_dir}/partials", "batch_id", SUMS_SCHEMA)
+
+
+def _snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_batches(spark, f"{table_dir}/classes", "upto", SUMS_SCHEMA)
+
+
 def _latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None):
     """``(upto, rows)`` of the newest snapshot (older than batch ``before`` if given), or
     ``(-1, None)`` when there is none."""
-    try:
-        snaps = spark.read.parquet(f"{table_dir}/classes")
-    except AnalysisException:
-        return -1, None
+    snaps = _snapshots(spark, table_dir)
     if before is not None:
         snaps = snaps.where(F.col("upto") < before)
     upto = snaps.agg(F.max("upto")).first()[0]
@@ -52,7 +58,7 @@ def _latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = N
 
 
 def _sums_since(spark: SparkSession, table_dir: str, upto: int, snapshot, last: int | None = None) -> DataFrame:
-    partials = spark.read.parquet(f"{table_dir}/partials").where(F.col("batch_id") > upto)
+    partials = _partials(spark, table_dir).where(F.col("batch_id") > upto)
     if last is not None:
         partials = partials.where(F.col("batch_id") <= last)
     parts = partials.select("label", "n", "total")
@@ -63,7 +69,7 @@ def compact(spark: SparkSession, table_dir: str, batch_id: int) -> None:
     """Write the class sums over batches ``0..batch_id`` as the snapshot ``upto=batch_id``."""
     upto, snapshot = _latest_snapshot(spark, table_dir, before=batch_id)
     sums = _sums_since(spark, table_dir, upto, snapshot, last=batch_id)
-    sums.write.mode("overwrite").parquet(f"{table_dir}/classes/upto={batch_id}")
+    write_batch(sums, f"{table_dir}/classes", "upto", batch_id)
 
 
 def _fold_batch(table_dir: str, d: int, compact_every: int = COMPACT_EVERY):
@@ -73,14 +79,12 @@ def _fold_batch(table_dir: str, d: int, compact_every: int = COMPACT_EVERY):
         rows = batch.select("sample_id", nfc("label").alias("label"), "pixels").persist()
         try:
             valid, quarantine = split_valid(rows, d)
-            quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{table_dir}/quarantine/batch_id={batch_id}"
-            )
+            write_batch(quarantine, f"{table_dir}/quarantine", "batch_id", batch_id)
             partial = valid.groupBy("label").agg(
                 F.count(F.lit(1)).alias("n"),
                 vector_to_array(Summarizer.sum(array_to_vector("pixels"))).alias("total"),
             )
-            partial.write.mode("overwrite").parquet(f"{table_dir}/partials/batch_id={batch_id}")
+            write_batch(partial, f"{table_dir}/partials", "batch_id", batch_id)
         finally:
             rows.unpersist()
         if (batch_id + 1) % compact_every == 0:
@@ -108,4 +112,5 @@ def class_means(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/quarantine")
+    """``(sample_id, reason, n_values, batch_id)`` of the streamed rows left out."""
+    return read_batches(spark, f"{table_dir}/quarantine", "batch_id", QUARANTINE_SCHEMA)

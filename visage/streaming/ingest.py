@@ -2,8 +2,8 @@
 
 Repeated boxes are dropped by the stream's own deduplication state, keyed by photo and
 box and kept without a watermark, so a copy arriving late is still recognised. Each
-micro-batch's new boxes are turned into samples and written under the batch's id; a
-replayed batch rewrites its own folder, so restarts neither lose nor repeat samples.
+micro-batch's new boxes are turned into samples and written under the batch's id (see
+:mod:`visage.streaming.batches`), so restarts neither lose nor repeat samples.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from visage.operators import images
+from visage.streaming.batches import read_batches, write_batch
 
 BOX_KEY = ["photo_id", "x", "y", "w", "h"]
 
@@ -21,8 +22,7 @@ def start_ingest(boxes: DataFrame, photos: DataFrame, samples_dir: str, checkpoi
     new_boxes = images.filter_min_size(boxes).select(*BOX_KEY).dropDuplicates(BOX_KEY)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        samples = images.extract_samples(photos, batch)
-        samples.write.mode("overwrite").parquet(f"{samples_dir}/batch_id={batch_id}")
+        write_batch(images.extract_samples(photos, batch), samples_dir, "batch_id", batch_id)
 
     writer = new_boxes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
     if query_name:
@@ -33,4 +33,5 @@ def start_ingest(boxes: DataFrame, photos: DataFrame, samples_dir: str, checkpoi
 
 
 def ingested_samples(spark: SparkSession, samples_dir: str) -> DataFrame:
-    return spark.read.parquet(samples_dir).drop("batch_id")
+    """Every sample ingested so far, each batch counted once."""
+    return read_batches(spark, samples_dir, "batch_id", images.SAMPLE_SCHEMA).drop("batch_id")
