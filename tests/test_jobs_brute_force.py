@@ -148,3 +148,16 @@ def test_ingest_matches_plain_loops(spark, test_data_dir, folder):
         assert (r["label"], r["file"], r["thumbnail_name"]) == (label, file, thumb)
         assert np.max(np.abs(np.array(r["features"]) - vec)) <= 1
     assert len({r["sample_id"] for r in got.values()}) == len(got)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_written_by_the_fit_equals_validation(spark, test_data_dir, folder):
+    from visage.operators.validate import validate_samples
+    from visage.sources.tables import read_face_samples
+
+    tables = os.path.join(test_data_dir, folder)
+    result = faces.pca_gallery_job(spark, tables)
+    out = os.path.dirname(result.inputFiles()[0]).rsplit("/", 1)[0]
+    written = sorted(tuple(r) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    expected = sorted(tuple(r) for r in validate_samples(read_face_samples(spark, tables)).collect())
+    assert written == expected and len(written) > 0

@@ -39,6 +39,28 @@ def list_to_matrix(column, d: int, keys=None) -> np.ndarray:
     return values
 
 
+def vector_problems(column, d: int):
+    """Per row of a list column: ``(reasons, lengths)``. ``reasons[i]`` is the first of
+    ``null``, ``length``, ``null_value``, ``non_finite`` that applies, or ``None`` for a
+    valid ``d``-value vector; ``lengths[i]`` is the row's length (-1 when null)."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    n = len(column)
+    nulls = column.is_null().to_numpy(zero_copy_only=False)
+    lengths = np.where(nulls, -1, column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    reasons = np.full(n, None, dtype=object)
+    reasons[nulls] = "null"
+    reasons[~nulls & (lengths != d)] = "length"
+    sized = np.nonzero(~nulls & (lengths == d))[0]
+    if len(sized):
+        values = column.take(pa.array(sized)).flatten()
+        null_rows = values.is_null().to_numpy(zero_copy_only=False).reshape(len(sized), d).any(axis=1)
+        finite = np.isfinite(values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(sized), d)).all(axis=1)
+        reasons[sized[null_rows]] = "null_value"
+        reasons[sized[~null_rows & ~finite]] = "non_finite"
+    return reasons, lengths
+
+
 def _invalid(keys, row: int, reason: str) -> None:
     where = f"row {keys[row].as_py()}" if keys is not None else f"batch row {row}"
     raise ValueError(f"invalid vector in {where}: {reason}")

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visage.functions.vectors import require_valid_vector
-from visage.operators.arrow import list_to_matrix, matrix_to_list, project_rows
+from visage.functions.vectors import require_valid_vector, vector_problem
+from visage.operators.arrow import list_to_matrix, matrix_to_list, project_rows, vector_problems
 
 BASIS_SCHEMA = T.StructType(
     [
@@ -85,12 +85,17 @@ def fix_signs(vectors: np.ndarray) -> np.ndarray:
     return vectors * signs[:, None]
 
 
-def _moment_partials(d: int, shift: np.ndarray):
+PARTIALS_SCHEMA = "row int, values array<double>, k bigint, reason string, n_values int"
+
+
+def _moment_partials(d: int, shift: np.ndarray, divert: bool = False):
     """Per partition: row count, sum and cross-product matrix of ``x - shift``.
 
     Output rows ``0..d-1`` hold the cross-product matrix, row ``d`` the sum and row
     ``d + 1`` the count (in every slot). Shifting by one data row keeps the later
-    subtraction of the squared mean from cancelling digits.
+    subtraction of the squared mean from cancelling digits. An invalid vector fails the
+    task, unless ``divert``: then it is left out and comes back as a row ``-1`` with its
+    key, reason and length.
     """
 
     def run(batches):
@@ -100,7 +105,18 @@ def _moment_partials(d: int, shift: np.ndarray):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = list_to_matrix(batch.column(1), d, batch.column(0)) - shift
+            keys, column = batch.column(0), batch.column(1)
+            if divert:
+                reasons, lengths = vector_problems(column, d)
+                ok = np.equal(reasons, None)
+                bad = np.nonzero(~ok)[0]
+                if len(bad):
+                    yield _problem_rows(keys, reasons, lengths, bad)
+                    good = pa.array(np.nonzero(ok)[0])
+                    keys, column = keys.take(good), column.take(good)
+                if len(column) == 0:
+                    continue
+            x = list_to_matrix(column, d, keys) - shift
             n += x.shape[0]
             total += x.sum(axis=0)
             cross += x.T @ x
@@ -108,11 +124,29 @@ def _moment_partials(d: int, shift: np.ndarray):
             return
         values = np.vstack([cross, total[None, :], np.full((1, d), float(n))])
         rows = pa.array(np.arange(d + 2, dtype=np.int32))
-        yield pa.RecordBatch.from_arrays([rows, matrix_to_list(values)], names=["row", "values"])
+        empty = pa.nulls(d + 2)
+        yield pa.RecordBatch.from_arrays(
+            [rows, matrix_to_list(values), empty.cast(pa.int64()), empty.cast(pa.string()), empty.cast(pa.int32())],
+            names=["row", "values", "k", "reason", "n_values"],
+        )
 
     return run
 
 
+def _problem_rows(keys, reasons, lengths, bad) -> pa.RecordBatch:
+    n_values = np.where(lengths[bad] < 0, 0, lengths[bad]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.full(len(bad), -1, dtype=np.int32)),
+            pa.nulls(len(bad), pa.list_(pa.float64())),
+            keys.take(pa.array(bad)),
+            pa.array(list(reasons[bad]), pa.string()),
+            pa.array(n_values, mask=lengths[bad] < 0),
+        ],
+        names=["row", "values", "k", "reason", "n_values"],
+    )
+
+
 def folding_tasks(df: DataFrame) -> DataFrame:
     """``df`` read by at most as many tasks as the cluster has cores.
 
@@ -125,20 +159,35 @@ def folding_tasks(df: DataFrame) -> DataFrame:
     return df.coalesce(slots) if df.rdd.getNumPartitions() > slots else df
 
 
-def vector_moments(samples: DataFrame, vector: str, d: int, key: str = "sample_id"):
+def vector_moments(samples: DataFrame, vector: str, d: int, key: str = "sample_id", quarantine: str | None = None):
     """``(n, mean, covariance)`` of the vectors, from one pass over the data.
 
     An invalid vector (null, wrong length, null or non-finite element) fails the job,
-    naming the row; the check runs on the batches the task already holds.
+    naming the row; the check runs on the batches the task already holds. With
+    ``quarantine``, invalid rows are left out of the fit instead and written to that path
+    as ``(key, reason, n_values)``, from the same pass.
     """
     checked = samples.select(F.col(key).alias("k"), F.col(vector).alias("v"))
-    shift = _first_vector(checked, d)
-    partials = folding_tasks(checked).mapInArrow(_moment_partials(d, shift), "row int, values array<double>")
-    summed = (
-        partials.groupBy("row")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
-        .collect()
-    )
+    divert = quarantine is not None
+    first_from = checked.where(vector_problem("v", d).isNull()) if divert else checked
+    shift = _first_vector(first_from, d)
+    partials = folding_tasks(checked).mapInArrow(_moment_partials(d, shift, divert), PARTIALS_SCHEMA)
+    if divert:
+        # the stage's output is small (partial matrices and quarantined keys); both the
+        # quarantine table and the sums read it from the cache
+        partials = partials.persist()
+        partials.where(F.col("row") < 0).select(
+            F.col("k").alias(key), "reason", "n_values"
+        ).write.mode("errorifexists").parquet(quarantine)
+    try:
+        summed = (
+            partials.where(F.col("row") >= 0).groupBy("row")
+            .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
+            .collect()
+        )
+    finally:
+        if divert:
+            partials.unpersist()
     by_row = {r["row"]: np.asarray(r["values"], dtype=np.float64) for r in summed}
     n = int(round(by_row[d + 1][0]))
     total = by_row[d]
@@ -173,8 +222,10 @@ def eigen_basis(n: int, mean: np.ndarray, cov: np.ndarray, k: int) -> PcaBasis:
     return PcaBasis(mean, np.arange(1, k + 1), values[order].copy(), comps, n)
 
 
-def fit_basis(samples: DataFrame, k: int, vector: str = "pixels", d: int = 900, key: str = "sample_id") -> PcaBasis:
-    n, mean, cov = vector_moments(samples, vector, d, key)
+def fit_basis(samples: DataFrame, k: int, vector: str = "pixels", d: int = 900, key: str = "sample_id", quarantine: str | None = None) -> PcaBasis:
+    """The top ``k`` components of the vectors; see :func:`vector_moments` for
+    ``quarantine``."""
+    n, mean, cov = vector_moments(samples, vector, d, key, quarantine)
     return eigen_basis(n, mean, cov, k)
 
 

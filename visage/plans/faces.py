@@ -14,7 +14,7 @@ from visage.functions.names import nfc
 from visage.functions.vectors import reshape_vector as reshape_expr
 from visage.operators import classes as cls
 from visage.operators import pca
-from visage.operators.validate import DIM, split_valid, valid_samples, validate_samples
+from visage.operators.validate import DIM, valid_samples, validate_samples
 from visage.session import job_dir
 from visage.sources.store import write_table
 from visage.sources.tables import read_face_samples
@@ -128,16 +128,19 @@ def pca_reconstruct_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- jobs -------------------------------------------------------------------------
 
 
-def _quarantine_and_valid(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    samples = _nfc_samples(spark, tables_dir)
-    valid, quarantine = split_valid(samples, DIM)
-    write_table(quarantine, f"{out}/quarantine")
-    return valid
+def _fit_and_quarantine(spark: SparkSession, tables_dir: str, k: int, out: str):
+    """Fit ``k`` components on the valid faces; the same pass writes the invalid rows to
+    the job's quarantine table. Returns the basis and the valid rows (labels in NFC)."""
+    samples = read_face_samples(spark, tables_dir)
+    basis = pca.fit_basis(samples, k, quarantine=f"{out}/quarantine")
+    return basis, valid_samples(samples.withColumn("label", nfc("label")), DIM)
 
 
-def _trimmed_scores(spark: SparkSession, valid: DataFrame, out: str) -> DataFrame:
-    """Fit k = 63, persist the basis, drop the 3 leading components and store the scores."""
-    basis = pca.fit_basis(valid, DISTANCE_K)
+def _trimmed_scores(spark: SparkSession, valid: DataFrame, out: str, basis: pca.PcaBasis | None = None) -> DataFrame:
+    """Fit k = 63 (unless given), store the basis, drop the 3 leading components and
+    store the scores."""
+    if basis is None:
+        basis = pca.fit_basis(valid, DISTANCE_K)
     write_table(basis.to_frame(spark), f"{out}/basis")
     trimmed = basis.drop_leading(DISTANCE_DROP)
     scores = pca.pca_project(valid, trimmed, keep=["sample_id", "label", "file"])
@@ -148,8 +151,8 @@ def compare_closest_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two people whose mean faces are closest in trimmed PCA space, then their two
     closest faces (searched only between those two people)."""
     out = job_dir(spark, "compare_closest_faces")
-    valid = _quarantine_and_valid(spark, tables_dir, out)
-    scores = _trimmed_scores(spark, valid, out)
+    basis, valid = _fit_and_quarantine(spark, tables_dir, DISTANCE_K, out)
+    scores = _trimmed_scores(spark, valid, out, basis)
     return write_table(closest_faces(scores, DISTANCE_K - DISTANCE_DROP), f"{out}/result")
 
 
@@ -175,8 +178,8 @@ def closest_faces(scores: DataFrame, d: int) -> DataFrame:
 def class_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person: face count, centroid and radius in trimmed PCA space."""
     out = job_dir(spark, "class_summary_job")
-    valid = _quarantine_and_valid(spark, tables_dir, out)
-    scores = _trimmed_scores(spark, valid, out)
+    basis, valid = _fit_and_quarantine(spark, tables_dir, DISTANCE_K, out)
+    scores = _trimmed_scores(spark, valid, out, basis)
     d = DISTANCE_K - DISTANCE_DROP
     centroids = cls.class_centroids(scores, vector="z", d=d).persist()
     radius = cls.class_radius(scores, vector="z", d=d, classes=centroids)
@@ -196,9 +199,8 @@ def nearest_cross_class_samples(spark: SparkSession, tables_dir: str) -> DataFra
 def pca_gallery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mean face and the first 60 components as 30 x 30 gray panels."""
     out = job_dir(spark, "pca_gallery_job")
-    valid = _quarantine_and_valid(spark, tables_dir, out)
-    basis = pca.pca_fit(valid, k=GALLERY_K)
-    return write_table(pca.component_gallery(basis, 30, 30), f"{out}/gallery")
+    basis, _ = _fit_and_quarantine(spark, tables_dir, GALLERY_K, out)
+    return write_table(pca.component_gallery(basis.to_frame(spark), 30, 30), f"{out}/gallery")
 
 
 def reconstruction_rmse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
