@@ -93,3 +93,20 @@ def test_detector_runs_once_per_task_and_feeds_extraction(spark, tree):
     assert len(boxes) == 3
     faces = images.detect_and_extract(photos, factory).where(F.col("label") == "Ana Pérez").collect()
     assert len(faces) == 2 and all(len(f["features"]) == 900 for f in faces)
+
+
+def test_thumbnails_raw_and_encoded(spark):
+    import tempfile as _tempfile
+
+    rng = np.random.default_rng(3)
+    face = rng.integers(0, 256, 900).astype(float).tolist()
+    samples = spark.createDataFrame(
+        [(1, 2, 3, 250, 250, "Ana", "a.jpg-3.jpg", face)],
+        "photo_id bigint, x int, y int, w int, h int, label string, thumbnail_name string, features array<double>",
+    )
+    raw = images.thumbnails(samples).collect()[0]
+    assert list(raw["data"]) == [int(v) for v in face] and raw["name"] == "a.jpg-3.jpg"
+    out = os.path.join(_tempfile.mkdtemp(prefix="visage-thumbs-"), "t")
+    stored = images.write_thumbnails(samples, out, encoder=images.pgm_bytes).collect()[0]
+    header = b"P5\n30 30\n255\n"
+    assert bytes(stored["data"]) == header + bytes(int(v) for v in face)

@@ -322,12 +322,39 @@ def extract_samples(photos: DataFrame, boxes: DataFrame, side: int = FACE_SIDE,
     return _faces_from_boxes(joined, side)
 
 
-def thumbnails(samples: DataFrame) -> DataFrame:
-    """``(photo_id, x, y, w, h, label, name, data)``: each face's 900 values as raw bytes."""
+def pgm_bytes(data: bytes, height: int, width: int) -> bytes:
+    """A gray image as a binary PGM file (``P5``), a format any image viewer reads."""
+    return b"P5\n%d %d\n255\n" % (width, height) + bytes(data)
+
+
+def thumbnails(samples: DataFrame, encoder=None, side: int = FACE_SIDE) -> DataFrame:
+    """``(photo_id, x, y, w, h, label, name, data)``: each face's values as raw gray bytes,
+    or as ``encoder(bytes, height, width)`` gives them (for example :func:`pgm_bytes`),
+    applied in an Arrow-batched stage."""
     hexed = F.concat_ws("", F.transform("features", lambda v: F.lpad(F.hex(v.cast("int")), 2, "0")))
-    return samples.select(
+    raw = samples.select(
         "photo_id", "x", "y", "w", "h", "label", F.col("thumbnail_name").alias("name"), F.unhex(hexed).alias("data")
     )
+    if encoder is None:
+        return raw
+    names = list(raw.columns)
+    pos = names.index("data")
+
+    def run(batches):
+        for batch in batches:
+            encoded = [None if v is None else encoder(v, side, side) for v in batch.column(pos).to_pylist()]
+            cols = [batch.column(i) for i in range(batch.num_columns)]
+            cols[pos] = pa.array(encoded, pa.binary())
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+
+    return raw.mapInArrow(run, raw.schema)
+
+
+def write_thumbnails(samples: DataFrame, path: str, encoder=None) -> DataFrame:
+    """Store every face as a named thumbnail table at ``path`` and return the stored rows."""
+    thumbs = thumbnails(samples, encoder)
+    thumbs.write.mode("errorifexists").parquet(path)
+    return samples.sparkSession.read.parquet(path)
 
 
 BOX_SCHEMA = "photo_id bigint, x int, y int, w int, h int"
