@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -439,7 +440,9 @@ def fit_basis_randomized(
     fit stops when each of the top ``k`` changes by less than ``tolerance`` of itself, or
     when the space fills ``d``.
     """
-    checked = samples.select(F.col(key).alias("k"), F.col(vector).alias("v")).persist()
+    # kept in memory where it fits; partitions that do not fit are read again from the
+    # (compressed) source on every pass rather than spilled to local disks
+    checked = samples.select(F.col(key).alias("k"), F.col(vector).alias("v")).persist(StorageLevel.MEMORY_ONLY)
     try:
         # shifting by one data row keeps the centring from cancelling digits
         shift = _first_vector(checked, d)
