@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,10 +116,10 @@ def _images(batch: pa.RecordBatch, name: str = "image"):
     widths = col.field("width").to_pylist()
     chans = col.field("nChannels").to_pylist()
     datas = col.field("data")
-    valid = col.is_valid().to_pylist()
+    valid = pc.and_(col.is_valid(), datas.is_valid()).to_pylist()
     out = []
     for i in range(len(col)):
-        if not valid[i] or datas[i].as_py() is None:
+        if not valid[i]:
             out.append(None)
             continue
         h, w, c = heights[i], widths[i], chans[i]
