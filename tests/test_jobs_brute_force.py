@@ -161,3 +161,27 @@ def test_quarantine_written_by_the_fit_equals_validation(spark, test_data_dir, f
     written = sorted(tuple(r) for r in spark.read.parquet(f"{out}/quarantine").collect())
     expected = sorted(tuple(r) for r in validate_samples(read_face_samples(spark, tables)).collect())
     assert written == expected and len(written) > 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_gallery_matches_numpy_panels(spark, test_data_dir, folder):
+    tables = os.path.join(test_data_dir, folder)
+    _, _, _, x = _faces(tables)
+    mean, values, comps = _basis(x, 60)
+    rows = faces.pca_gallery_job(spark, tables).collect()
+    assert len(rows) == 61 * 900
+    got = {(r["panel"], r["row"], r["col"]): r for r in rows}
+    gaps = np.abs(np.diff(values)) / values[:-1]
+    panels = {0: ("Mean", mean)}
+    for j in range(1, 6):
+        # only components whose eigenvalue is well apart from both neighbours
+        if gaps[j - 1] > 1e-6 and (j == 1 or gaps[j - 2] > 1e-6):
+            panels[j] = (f"PC{j}", comps[j - 1])
+    for panel, (title, vec) in panels.items():
+        lo, hi = vec.min(), vec.max()
+        gray = np.floor(255.0 * (vec - lo) / (hi - lo) + 0.5)
+        for pos in range(900):
+            r = got[(panel, pos // 30, pos % 30)]
+            assert r["title"] == title
+            assert r["value"] == pytest.approx(vec[pos], rel=1e-6, abs=1e-9)
+            assert abs(r["gray"] - gray[pos]) <= (0 if panel == 0 else 1)
