@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Time stamps are compared in UTC; AQE re-plans
-# joins and coalesces small shuffle partitions at run time. Streaming state (the ingest
+# joins and coalesces small shuffle partitions at run time. Arrow batches are cut at
+# 64 MB as well as at 10,000 rows, so a batch of decoded photos (36 MB each at 12
+# megapixels) holds a couple of them rather than thousands. Streaming state (the ingest
 # stream remembers every box it has seen) lives in RocksDB, on disk, rather than in
 # executor memory.
 SESSION_DEFAULTS = {
@@ -18,6 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
