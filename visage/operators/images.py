@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visage.functions.names import ends_with_suffix, nfc, thumbnail_name
+from visage.session import bound_arrow_batches
 
 # Box tables up to this many rows (five ints and a long, about 40 bytes each, so 40 MB)
 # are broadcast to the photos they are joined with.
@@ -180,6 +181,7 @@ def _per_image(df: DataFrame, keep, fn, out_fields) -> DataFrame:
             yield pa.RecordBatch.from_arrays(cols, names=keep + [f.name for f in out_fields])
 
     schema = T.StructType([df.schema[c] for c in keep] + list(out_fields))
+    bound_arrow_batches(df.sparkSession)
     source = df.where(decodable()).select(*keep, "image")
     return source.mapInArrow(run, schema)
 
@@ -259,6 +261,7 @@ def crop(boxes: DataFrame, photos: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(cols, names=["box_id", "height", "width", "channels", "pixels"])
 
     schema = T.StructType([T.StructField("box_id", T.LongType())] + fields)
+    bound_arrow_batches(joined.sparkSession)
     return joined.select(*keep, "image").mapInArrow(run, schema)
 
 
@@ -301,6 +304,7 @@ def _faces_from_boxes(joined: DataFrame, side: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(cols + [feats], names=["photo_id", "label", "file", "x", "y", "w", "h", "features"])
 
     schema = "photo_id bigint, label string, file string, x int, y int, w int, h int, features array<double>"
+    bound_arrow_batches(joined.sparkSession)
     faces = joined.select("photo_id", "label", "file", "x", "y", "w", "h", "image").mapInArrow(run, schema)
     return faces.select(
         sample_id("photo_id", "x", "y", "w", "h").alias("sample_id"),
@@ -386,6 +390,7 @@ def detect_regions(photos: DataFrame, detector_factory, scale_factor: float = 1.
                 schema=pa.schema([("photo_id", pa.int64()), ("x", pa.int32()), ("y", pa.int32()), ("w", pa.int32()), ("h", pa.int32())]),
             )
 
+    bound_arrow_batches(photos.sparkSession)
     return source.mapInArrow(run, BOX_SCHEMA)
 
 
@@ -419,6 +424,7 @@ def detect_and_extract(photos: DataFrame, detector_factory, side: int = FACE_SID
             yield pa.RecordBatch.from_arrays(arrays, names=["photo_id", "label", "file", "x", "y", "w", "h", "features"])
 
     schema = "photo_id bigint, label string, file string, x int, y int, w int, h int, features array<double>"
+    bound_arrow_batches(photos.sparkSession)
     faces = photos.mapInArrow(run, schema).dropDuplicates(["photo_id", "x", "y", "w", "h"])
     return faces.select(
         sample_id("photo_id", "x", "y", "w", "h").alias("sample_id"),
