@@ -2,6 +2,8 @@
 
 import numpy as np
 import pandas as pd
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from visage.operators.ordering import with_group_row_number, with_row_index, with_run_ids
 
@@ -66,3 +68,30 @@ def test_row_index_survives_a_union_with_other_rows(spark):
     extra = spark.createDataFrame([(10_000, -1)], "id bigint, pos bigint")
     got = {r["id"]: r["pos"] for r in extra.unionByName(numbered.select("id", "pos")).collect()}
     assert got == {**{i: i for i in range(300)}, 10_000: -1}
+
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 6), st.sampled_from(["a", "b", "hot", "hot", None])), min_size=1, max_size=60),
+    partitions=st.integers(1, 5),
+    batch=st.integers(1, 9),
+)
+def test_numbering_properties(spark, rows, partitions, batch):
+    pdf = pd.DataFrame({"id": np.arange(len(rows), dtype=np.int64), "t": [r[0] for r in rows], "label": [r[1] for r in rows]})
+    df = spark.createDataFrame(pdf, "id bigint, t bigint, label string").repartition(3)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(batch))
+    try:
+        pos = {r["id"]: r["pos"] for r in with_row_index(df, ["t", "id"], "pos", partitions=partitions).collect()}
+        runs = {r["id"]: r["run"] for r in with_run_ids(df, ["t", "id"], ["label"], "run", partitions=partitions).collect()}
+        rn = {r["id"]: r["rn"] for r in with_group_row_number(df, ["label"], ["t", "id"], "rn", partitions=partitions).collect()}
+    finally:
+        spark.conf.set(key, old)
+    ordered = pdf.sort_values(["t", "id"])
+    lab = ordered["label"].fillna("\0")
+    assert pos == dict(zip(ordered["id"], range(len(pdf))))
+    assert runs == dict(zip(ordered["id"], (lab != lab.shift()).cumsum() - 1))
+    grouped = pdf.assign(g=pdf["label"].fillna("\0")).sort_values(["g", "t", "id"])
+    assert rn == dict(zip(grouped["id"], grouped.groupby("g").cumcount() + 1))
