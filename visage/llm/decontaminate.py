@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from visage.llm.common import broadcast_if_small, lower_ascii, read, stored
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# the same words in a text whose capitals A-Z are still in place
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 13  # words of an item that count as a copied passage
 GRAM = 6  # words per fingerprint
 HITS_FOR_SHARE = 20  # contaminated: at least one word in twenty is hit
@@ -80,16 +78,27 @@ def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str
     return window.withColumn("passage", F.array_join("words", " ")).distinct()
 
 
-def _near_fingerprints(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Copies of full windows in ``docs``: ``(doc_id, start, length, item_id)``."""
-    full = windows.where(F.col("length") == WINDOW)
+def _sampled(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Fingerprint every document once: ``(doc_id, n_words, seeds)``, ``seeds`` being the
+    fingerprints that it shares with the items' full windows."""
     prints = stored(
-        _with_grams(full).select(F.explode(_fingerprints()).alias("gram")).distinct(), "benchmark_fingerprints"
+        _with_grams(windows.where(F.col("length") == WINDOW)).select(F.explode(_fingerprints()).alias("gram")).distinct(),
+        "benchmark_fingerprints",
+    )
+    words = _with_grams(docs.select("doc_id", words_of(F.col("text")).alias("words")))
+    each = words.select("doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer(_fingerprints()))
+    joined = each.join(broadcast_if_small(prints), F.col("col") == F.col("gram"), "left")
+    # a document's first row carries its word count; of the others only matches go on
+    kept = joined.where("gram is not null or pos = 0 or pos is null")
+    return stored(
+        kept.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.collect_set("gram").alias("seeds")),
+        "shared_fingerprints",
     )
-    words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    sampled = _with_grams(words).select("doc_id", F.explode(_fingerprints()).alias("gram"))
-    shared = sampled.join(broadcast_if_small(prints), "gram")
-    seeds = stored(shared.groupBy("doc_id").agg(F.collect_set("gram").alias("seeds")), "shared_fingerprints")
+
+
+def _near_fingerprints(docs: DataFrame, sampled: DataFrame, windows: DataFrame) -> DataFrame:
+    """Copies of full windows in ``docs``: ``(doc_id, start, length, item_id)``."""
+    seeds = sampled.where(F.size("seeds") > 0).select("doc_id", "seeds")
     # back to the documents that share a fingerprint, and there to the windows around it
     suspects = docs.join(broadcast_if_small(seeds), "doc_id").select(
         "doc_id", "seeds", words_of(F.col("text")).alias("words")
@@ -103,7 +112,7 @@ def _near_fingerprints(docs: DataFrame, windows: DataFrame) -> DataFrame:
     )
     near = _with_grams(suspects).withColumn("starts", F.array_distinct(F.flatten(around)))
     candidates = near.select("doc_id", F.inline(_passages(F.col("starts"), WINDOW)))
-    return _matching(candidates, full, WINDOW)
+    return _matching(candidates, windows.where(F.col("length") == WINDOW), WINDOW)
 
 
 def _matching(candidates: DataFrame, windows: DataFrame, length: int) -> DataFrame:
@@ -113,15 +122,13 @@ def _matching(candidates: DataFrame, windows: DataFrame, length: int) -> DataFra
     )
 
 
-def copied_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Where ``docs`` (``doc_id``, ``text``) copy items: ``(doc_id, start, length, item_id)``.
+def _copied_spans(docs: DataFrame, sampled: DataFrame, windows: DataFrame) -> DataFrame:
+    """Where ``docs`` copy windows: ``(doc_id, start, length, item_id)``, words counted from 0.
 
-    ``start`` counts words from 0. Items shorter than a window carry no guaranteed
-    fingerprint, so for each such length that occurs, all passages of that length are
-    compared.
+    Items shorter than a window carry no guaranteed fingerprint, so for each such length
+    that occurs, all passages of that length are compared.
     """
-    windows = stored(benchmark_windows(benchmark), "benchmark_items")
-    spans = _near_fingerprints(docs, windows)
+    spans = _near_fingerprints(docs, sampled, windows)
     short = [r[0] for r in windows.where(F.col("length") < WINDOW).select("length").distinct().collect()]
     for length in sorted(short):
         words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
@@ -138,11 +145,13 @@ def contamination(
     ``items`` holds the ids of the items with copied windows. A document is contaminated
     when at least one word in twenty is hit. A null or empty text has no words and is
     clean; an empty benchmark leaves every document clean; items that repeat count once
-    per id, and an item without an id marks words but is not listed. Other columns of the
-    inputs are ignored.
+    per id, and an item without an id marks words but is not listed. Rows that repeat a
+    ``doc_id`` give one row. Other columns of the inputs are ignored.
     """
     docs = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    spans = copied_spans(docs, benchmark)
+    windows = stored(benchmark_windows(benchmark), "benchmark_items")
+    sampled = _sampled(docs, windows)
+    spans = _copied_spans(docs, sampled, windows)
     ends = spans.groupBy("doc_id", "start").agg(
         F.max("length").alias("length"), F.collect_set("item_id").alias("ids")
     )
@@ -159,11 +168,8 @@ def contamination(
         ),
     )["n"]
     hits = stored(marked.select("doc_id", covered.alias("n_hit"), "items"), "benchmark_hits")
-    counted = docs.select(
-        "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words")
-    )
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return counted.join(broadcast_if_small(hits), "doc_id", "left").select(
+    return sampled.select("doc_id", "n_words").join(broadcast_if_small(hits), "doc_id", "left").select(
         "doc_id",
         "n_words",
         n_hit.alias("n_hit"),
