@@ -157,3 +157,19 @@ def language_report(spark, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     model = train(docs.where(~held_out()))
     return identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def keep_identified(documents: DataFrame, model: Model, lang: str = "lang", text: str = "text") -> DataFrame:
+    """The rows of ``documents`` whose language can be told; a missing ``lang`` is filled in."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    text_at, lang_at = documents.columns.index(text), documents.columns.index(lang)
+
+    def run(batches):
+        for batch in batches:
+            found = [shared.value.predict(t.as_py())[0] for t in batch.column(text_at)]
+            field = batch.schema.field(lang_at)
+            filled = [was if was is not None else new for was, new in zip(batch.column(lang_at).to_pylist(), found, strict=True)]
+            whole = batch.set_column(lang_at, field, pa.array(filled, field.type))
+            yield whole.filter(pa.array([new != UNKNOWN for new in found], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
