@@ -12,6 +12,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Rows of a few dozen bytes that may be sent to every executor (some tens of MB).
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,10 +31,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return write_table(df, job_dir(df.sparkSession, job))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it holds at most ``max_rows``;
-    a larger one is returned as it is and takes part in a shuffled join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, payload: str | None = None) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it holds at most
+    ``BROADCAST_ROWS`` rows and, in its binary column ``payload``, ``BROADCAST_BYTES``; a
+    larger one is returned as it is and takes part in a shuffled join."""
+    if df.limit(BROADCAST_ROWS + 1).count() > BROADCAST_ROWS:
+        return df
+    if payload and (df.agg(F.sum(F.octet_length(payload))).first()[0] or 0) > BROADCAST_BYTES:
+        return df
+    return F.broadcast(df)
 
 
 def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:

@@ -13,8 +13,8 @@ one:
 3. *Suffixes.* Different entries can still share strings, where a copied passage begins or
    ends. That takes a common trigger, so only the suffixes of entries that share their
    trigger are sorted, by their first ``LENGTH`` bytes and then by corpus order; all but the
-   first of equal ones repeat. Runs of ``RUN`` suffixes are compared before single ones, as
-   most runs either repeat as a whole or share their trigger's surroundings with no other.
+   first of equal ones repeat. Runs of ``RUN`` neighbouring suffixes come before single ones:
+   most either repeat as a whole, or share what all of them cover with no other run.
 
 Strings and phrases are compared by 64-bit hashes. Each step sends what it keeps through one
 sorted shuffle; tasks stream over it and hold one batch at a time.
@@ -115,6 +115,8 @@ def _chunks(ids, texts):
         yield np.array(keys, np.int64), group
 
 
+# A phrase of a known text: its first string, how many begin in it, the trigger's distance.
+PHRASE = np.dtype([("start", "<i4"), ("size", "u1"), ("anchor", "u1")])
 SORTED = "trigger long, phrase long, doc_id long, start long, stop long, anchor long, repeated boolean"
 
 
@@ -187,18 +189,20 @@ def _runs(width: int):
         for batch in batches:
             for doc_id, text, phrases in zip(*(batch.column(i) for i in range(3)), strict=True):
                 data = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8)
-                first, stop, anchor = np.array([tuple(p.values()) for p in phrases.as_py()], np.int64).T
-                sizes = stop - first
+                listed = np.frombuffer(phrases.as_py(), PHRASE)
+                first, sizes = listed["start"].astype(np.int64), listed["size"].astype(np.int64)
+                anchor = first + listed["anchor"]
                 owner = np.repeat(np.arange(len(first)), sizes)
                 start = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[owner]
                 block = (anchor[owner] - start) // width
                 new = np.nonzero(np.concatenate([[True], (block[1:] != block[:-1]) | (owner[1:] != owner[:-1])]))[0]
                 low, high = start[new], start[np.concatenate([new[1:], [len(start)]]) - 1] + 1
-                anchor, block = anchor[owner[new]], block[new].astype(np.uint64)
+                # the bytes that all suffixes of a full run cover
+                core = anchor[owner[new]] - block[new] * width
                 rolling = Rolling(data)
-                trigger = rolling(anchor, anchor + GRAM) + block * np.uint64(BASE)
+                trigger = rolling(core, core + LENGTH - width + 1)
                 same = np.full(len(low), doc_id.as_py(), np.int64)
-                columns = trigger, rolling(low, high + LENGTH - 1), same, low, high, anchor
+                columns = trigger, rolling(low, high + LENGTH - 1), same, low, high, anchor[owner[new]]
                 yield _rows(columns, np.zeros(len(low), bool))
 
     return run
@@ -217,16 +221,38 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     for width in (RUN, 1):
         merged = stored(_sorted_merge(rows), "phrases")
         found.append(merged.where("repeated"))
-        phrases = F.collect_list(F.struct("start", "stop", "anchor")).alias("phrases")
-        unsettled = stored(merged.where("not repeated").groupBy("doc_id").agg(phrases), "shared_triggers")
-        texts = docs.join(broadcast_if_small(unsettled), "doc_id").select("doc_id", "text", "phrases")
+        phrases = F.collect_list(F.struct("start", "stop", "anchor"))
+        unsettled = merged.where("not repeated").groupBy("doc_id").agg(phrases)
+        unsettled = stored(unsettled.mapInArrow(_packed(pack_phrases), "doc_id long, packed binary"), "shared_triggers")
+        texts = docs.join(broadcast_if_small(unsettled, "packed"), "doc_id").select("doc_id", "text", "packed")
         rows = texts.mapInArrow(_runs(width), SORTED)
     found.append(_sorted_merge(rows).where("repeated"))
     ranges = [part.select("doc_id", "start", "stop") for part in found]
     return ranges[0].union(ranges[1]).union(ranges[2])
 
 
-def covered_runs(starts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _packed(pack):
+    """Turn each document's list of structs into bytes, in which form lists are sent to texts."""
+
+    def run(batches):
+        for batch in batches:
+            packed = [pack(np.array([tuple(p.values()) for p in listed.as_py()], np.int64)) for listed in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+    return run
+
+
+def pack_phrases(rows: np.ndarray) -> bytes:
+    out = np.empty(len(rows), PHRASE)
+    out["start"], out["size"], out["anchor"] = rows[:, 0], rows[:, 1] - rows[:, 0], rows[:, 2] - rows[:, 0]
+    return out.tobytes()
+
+
+def pack_runs(rows: np.ndarray) -> bytes:
+    return np.array(covered_runs(rows.tolist()), "<i8").tobytes()
+
+
+def covered_runs(starts: list) -> list[tuple[int, int]]:
     """Maximal runs of bytes covered by strings that begin in the given ranges."""
     runs: list[tuple[int, int]] = []
     for start, stop in sorted(starts):
@@ -247,15 +273,15 @@ def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     docs = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     docs = docs.where("doc_id is not null")
-    ranges = repeated_strings(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    found = broadcast_if_small(stored(ranges, "repeated_ranges"))
+    ranges = repeated_strings(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")))
+    found = stored(ranges.mapInArrow(_packed(pack_runs), "doc_id long, packed binary"), "repeated_ranges")
 
     def run(batches):
         for batch in batches:
             sizes, runs, kept = [], [], []
             for value, listed in zip(batch.column(1), batch.column(2), strict=True):
                 data = (value.as_py() or "").encode("utf-8", "surrogatepass")
-                spans = covered_runs([(r["start"], r["stop"]) for r in listed.as_py() or []])
+                spans = np.frombuffer(listed.as_py() or b"", "<i8").reshape(-1, 2).tolist()
                 parts = zip([0, *(b for _, b in spans)], [*(a for a, _ in spans), len(data)], strict=True)
                 sizes.append(len(data))
                 runs.append([{"start": a, "stop": b} for a, b in spans])
@@ -267,7 +293,7 @@ def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
             )
 
     schema = "doc_id long, n_bytes long, runs array<struct<start: long, stop: long>>, kept binary"
-    return docs.join(found, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(run, schema)
+    return docs.join(broadcast_if_small(found, "packed"), "doc_id", "left").select("doc_id", "text", "packed").mapInArrow(run, schema)
 
 
 def repeated_passage_report(spark, tables_dir: str) -> DataFrame:
