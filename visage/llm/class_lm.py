@@ -26,8 +26,9 @@ CLUSTERED_WORDS = 800  # clustered one by one
 ENDINGS = 160  # groups of rarer words with the same ending
 CLASSES = 32
 HEAD_WORDS = 100_000  # counts sent to every task
-COUNTER_ENTRIES = 400_000  # distinct words a task holds before it passes their counts on
+COUNTER_ENTRIES = 200_000  # distinct words a task holds before it passes their counts on
 SWEEPS = 12
+BATCH_TEXTS = 500  # texts whose rare words a task holds at once
 SMOOTH = 0.5
 END = b""  # the token that closes every text
 
@@ -178,6 +179,24 @@ def train(documents: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
 PARTS = "doc_id long, word binary, times long, n_tokens long, n_known long, counts double, classes double"
 
 
+def _score_rows(batch, model: Model, cache: dict[bytes, int]) -> pa.RecordBatch:
+    rows = []
+    for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+        doc_id, words = doc_id.as_py(), tokens(text.as_py())
+        classes = model.item_class[_lookup(words, model.items, cache)]
+        steps = model.transition[np.concatenate([model.item_class[[model.items(END)]], classes[:-1]]), classes]
+        times = Counter(words)
+        known = [(model.head[w], n) for w, n in times.items() if w in model.head]
+        counts = sum(value * n for value, n in known)
+        n_known = sum(n for _, n in known)
+        rows.append((doc_id, None, 0, len(words), n_known, counts, float((steps - model.class_size[classes]).sum())))
+        rows += [(doc_id, w, n, 0, 0, 0.0, 0.0) for w, n in times.items() if w not in model.head]
+    types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+    names = [part.split()[0] for part in PARTS.split(", ")]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+
 def _score_batches(shared):
     """A row per text with all that the model knows, and one per rarer word of the text."""
 
@@ -185,21 +204,8 @@ def _score_batches(shared):
         model: Model = shared.value
         cache: dict[bytes, int] = {}
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                doc_id, words = doc_id.as_py(), tokens(text.as_py())
-                classes = model.item_class[_lookup(words, model.items, cache)]
-                steps = model.transition[np.concatenate([model.item_class[[model.items(END)]], classes[:-1]]), classes]
-                times = Counter(words)
-                known = [(model.head[w], n) for w, n in times.items() if w in model.head]
-                counts = sum(value * n for value, n in known)
-                n_known = sum(n for _, n in known)
-                rows.append((doc_id, None, 0, len(words), n_known, counts, float((steps - model.class_size[classes]).sum())))
-                rows += [(doc_id, w, n, 0, 0, 0.0, 0.0) for w, n in times.items() if w not in model.head]
-            types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(types)
-            names = [part.split()[0] for part in PARTS.split(", ")]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+            for start in range(0, batch.num_rows, BATCH_TEXTS):
+                yield _score_rows(batch.slice(start, BATCH_TEXTS), model, cache)
 
     return run
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visage.llm.common import read
+from visage.llm.common import read, stored
 
 # (kind, pattern, group whose length counts, characters it needs at least), in output order
 PATTERNS = (
@@ -190,7 +190,7 @@ def findings(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def train(documents: DataFrame, text: str = "text") -> CharacterNetwork:
     """Train the network on labelled findings of ``documents``."""
-    labelled = findings(documents, text)
+    labelled = stored(findings(documents, text), "findings")
     rows = [
         row
         for label in (0, 1)
