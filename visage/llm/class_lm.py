@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visage.llm.common import read, stored
+from visage.llm.common import most_frequent, read, stored
 
 CLUSTERED_WORDS = 800  # clustered one by one
 ENDINGS = 160  # groups of rarer words with the same ending
@@ -160,7 +160,8 @@ def train(documents: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
     """Learn from all ``documents``: the model, and the stored count of every token."""
     rows = documents.select(F.col(text).cast("string"))
     counts = stored(rows.mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    head = {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()}
+    frequent = sorted((-r["n"], bytes(r["word"])) for r in most_frequent(counts, HEAD_WORDS).collect())
+    head = {word: -n for n, word in frequent}
     items = Items([word for word in list(head)[: CLUSTERED_WORDS + 1] if word != END][:CLUSTERED_WORDS])
     pairs = np.zeros(items.size**2, np.int64)
     seen = rows.mapInArrow(_count_pairs(items), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()

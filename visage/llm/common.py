@@ -42,6 +42,22 @@ def broadcast_if_small(df: DataFrame, payload: str | None = None) -> DataFrame:
     return F.broadcast(df)
 
 
+def most_frequent(counts: DataFrame, keep: int) -> DataFrame:
+    """At most ``keep`` rows of stored ``counts``, those with the largest ``n``.
+
+    A histogram of ``n`` gives the least count that still fits, so tasks return only rows
+    that are kept. Rows about as frequent as one that does not fit (within one percent) go too.
+    """
+    level = F.floor(F.log2("n") * 64)
+    least, total = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > keep:
+            break
+        least = row["level"]
+    return counts.where(level >= least) if least is not None else counts.limit(0)
+
+
 def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
     """Label every node of the ``edges`` (``a`` long, ``b`` long) with its component.
 

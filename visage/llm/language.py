@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visage.llm.common import read
+from visage.llm.common import most_frequent, read, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
@@ -118,9 +118,8 @@ def train(labelled: DataFrame, lang: str = "lang", text: str = "text") -> Model:
     """
     rows = labelled.select(F.col(lang).cast("string"), F.col(text).cast("string")).dropna()
     counts = rows.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word", "lang").limit(MAX_WORDS)
     words: dict[str, dict[str, int]] = {}
-    for row in top.collect():
+    for row in sorted(most_frequent(stored(counts, "language_words"), MAX_WORDS).collect()):
         words.setdefault(row["word"], {})[row["lang"]] = row["n"]
     return Model(sorted({lang for by_lang in words.values() for lang in by_lang}), words)
 
