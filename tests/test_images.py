@@ -110,3 +110,24 @@ def test_thumbnails_raw_and_encoded(spark):
     stored = images.write_thumbnails(samples, out, encoder=images.pgm_bytes).collect()[0]
     header = b"P5\n30 30\n255\n"
     assert bytes(stored["data"]) == header + bytes(int(v) for v in face)
+
+
+def test_gray_photos_reach_the_detector(spark):
+    from visage import schemas
+    from visage.operators.images import detect_and_extract
+
+    def row(photo_id, channels):
+        data = bytearray(b"\x40" * (300 * 300 * channels))
+        return (photo_id, "p/a/x.jpg", "a", "x.jpg", None, 1, ("", 300, 300, channels, {1: 0, 3: 16, 4: 24}[channels], data))
+
+    photos = spark.createDataFrame([row(1, 1), row(2, 3), row(3, 4)], schemas.TABLES["photo_images"])
+
+    def factory():
+        def detect(image, *settings):
+            assert image.shape[2] >= 3
+            return [(0, 0, 260, 260)]
+
+        return detect
+
+    faces = detect_and_extract(photos, factory).collect()
+    assert {r["photo_id"] for r in faces} == {1, 2, 3}

@@ -89,3 +89,16 @@ def test_a_replayed_batch_is_read_once(spark):
     got = sorted(tuple(r) for r in read_batches(spark, work, "batch_id", "id bigint, v string").collect())
     assert got == [(1, "a", 0), (2, "b", 0), (3, "c", 1)]
     assert read_batches(spark, work + "/none", "batch_id", "id bigint, v string").count() == 0
+
+
+def test_an_attempt_cut_short_is_not_read(spark, tmp_path):
+    from visage.streaming.batches import read_batches, write_batch
+
+    table = str(tmp_path / "sums")
+    assert read_batches(spark, table, "batch", "id bigint").count() == 0
+    # what a stopped run leaves behind: some part files, and no entry in the finished list
+    spark.range(5).write.parquet(f"{table}/batch=0/attempt=0000")
+    assert read_batches(spark, table, "batch", "id bigint").count() == 0
+    write_batch(spark.range(10), table, "batch", 0)
+    write_batch(spark.range(10), table, "batch", 0)
+    assert sorted(r["id"] for r in read_batches(spark, table, "batch", "id bigint").collect()) == list(range(10))

@@ -53,10 +53,10 @@ def gray_array(img: np.ndarray) -> np.ndarray:
 
 
 def crop_array(img: np.ndarray, x: int, y: int, w: int, h: int) -> np.ndarray:
-    """Rows ``[y, y + h)`` and columns ``[x, x + w)``, clipped at the far edges."""
+    """Rows ``[y, y + h)`` and columns ``[x, x + w)``, clipped at the image's edges."""
     height, width = img.shape[:2]
     y0, x0 = max(0, y), max(0, x)
-    return img[y0 : min(y + h, height), x0 : min(x + w, width)]
+    return img[y0 : max(0, min(y + h, height)), x0 : max(0, min(x + w, width))]
 
 
 def _axis(src: int, dst: int):
@@ -396,9 +396,9 @@ def detect_regions(photos: DataFrame, detector_factory, scale_factor: float = 1.
 
 def detect_and_extract(photos: DataFrame, detector_factory, side: int = FACE_SIDE, scale_factor: float = 1.1, min_neighbors: int = 6, min_size=(MIN_FACE, MIN_FACE)) -> DataFrame:
     """Detection and face extraction fused into one stage: photos are never shuffled, only
-    their 900-value faces leave the task."""
-    photos = usable_photos(photos).where(F.col("image.nChannels") >= 3)
-    photos = photos.select("photo_id", "label", "file", "image")
+    their 900-value faces leave the task. The detector sees a gray photo as a colour photo
+    with three equal channels."""
+    photos = usable_photos(photos).select("photo_id", "label", "file", "image")
 
     def run(batches):
         detect = detector_factory()
@@ -410,7 +410,8 @@ def detect_and_extract(photos: DataFrame, detector_factory, side: int = FACE_SID
             for pid, lab, fil, img in zip(pids, labels, files, _images(batch)):
                 if img is None:
                     continue
-                for x, y, w, h in detect(img, scale_factor, min_neighbors, min_size):
+                colour = np.repeat(img, 3, axis=2) if img.shape[2] == 1 else img
+                for x, y, w, h in detect(colour, scale_factor, min_neighbors, min_size):
                     vec = face_vector(img, int(x), int(y), int(w), int(h), side)
                     if vec is None:
                         continue

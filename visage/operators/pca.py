@@ -439,7 +439,7 @@ def fit_basis_randomized(
     each pass costs a full read of the data. The first pass also yields the row count and
     the mean. After every pass the Rayleigh-Ritz values of the whole space are formed; the
     fit stops when each of the top ``k`` changes by less than ``tolerance`` of itself, or
-    when the space fills ``d``.
+    when the space fills ``d``. A fit that does neither within ``max_passes`` raises an error.
     """
     # kept in memory where it fits; partitions that do not fit are read again from the
     # (compressed) source on every pass rather than spilled to local disks
@@ -476,6 +476,8 @@ def fit_basis_randomized(
                 break
             blocks.append(nq[:, keep])
             images.append(_covariance_product(checked, d, mean, blocks[-1])[2])
+        else:
+            raise RuntimeError(f"the components did not settle within {max_passes} passes; allow more passes or a wider block")
         comps = fix_signs((space @ ritz[:, :k]).T.copy())
         return PcaBasis(mean, np.arange(1, k + 1), values[:k].copy(), comps, n)
     finally:

@@ -198,3 +198,24 @@ SELECT row_number() OVER (ORDER BY sample_id) - 1 AS line_no, sample_id,
        CASE WHEN regexp_matches(label, '[,"\\r\\n]') THEN '"' || replace(label, '"', '""') || '"' ELSE label END AS line
 FROM face_samples
 """
+
+PHOTO_INTAKE_REPORT = """
+WITH photos AS (
+  SELECT photo_id, nfc_normalize(label) AS label, file LIKE '%HEIC' AS unconverted, image.width AS width, image.height AS height,
+         coalesce(octet_length(image['data']) = image.height * image.width * image['nChannels'], false) AS decoded
+  FROM photo_images
+), boxes AS (
+  SELECT DISTINCT photo_id, x, y, w, h FROM photo_boxes WHERE w >= 250 AND h >= 250
+), faces AS (
+  SELECT photo_id, count(*) AS n FROM boxes JOIN photos USING (photo_id)
+  WHERE decoded AND x < width AND y < height AND x + w > 0 AND y + h > 0 GROUP BY photo_id
+), steps AS (
+  SELECT label, unconverted, decoded, coalesce(n, 0) AS n FROM photos LEFT JOIN faces USING (photo_id)
+)
+SELECT label, count(*) AS photos, count(*) FILTER (unconverted) AS unconverted,
+       count(*) FILTER (NOT unconverted AND NOT decoded) AS undecodable,
+       count(*) FILTER (NOT unconverted AND decoded AND n = 0) AS without_face,
+       count(*) FILTER (NOT unconverted AND decoded AND n > 0) AS with_face,
+       coalesce(sum(n) FILTER (NOT unconverted AND decoded AND n > 0), 0)::BIGINT AS faces
+FROM steps GROUP BY label
+"""

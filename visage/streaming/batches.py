@@ -2,10 +2,10 @@
 
 A micro-batch that was cut short is run again after a restart with the same input. Its
 output is never rewritten: every run of a batch writes a new folder
-``<key>=<batch id>/attempt=<random id>``, and Spark's committer publishes that folder's
-files only once the write has finished. Readers keep one attempt per batch; all finished
-attempts of a batch hold the same rows, so none is lost or counted twice, and nothing
-written earlier is ever deleted.
+``<key>=<batch id>/attempt=<random id>``, and once that write is complete the attempt is
+entered in the table's list of finished attempts. Readers keep one finished attempt per
+batch; all of them hold the same rows, so none is lost or counted twice, an attempt that
+was cut short is never read, and nothing written earlier is ever deleted.
 """
 
 from __future__ import annotations
@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ATTEMPT = "attempt"
+FINISHED = "_finished"  # readers of the table itself skip names with an underscore
 
 
 def write_batch(df: DataFrame, table_dir: str, key: str, batch_id: int) -> None:
     """Write ``df`` as a new attempt of batch ``batch_id`` under ``table_dir``."""
-    df.write.mode("errorifexists").parquet(f"{table_dir}/{key}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{table_dir}/{key}={batch_id}/{ATTEMPT}={attempt}")
+    done = df.sparkSession.createDataFrame([(batch_id, attempt)], f"{key} bigint, {ATTEMPT} string")
+    done.coalesce(1).write.mode("append").parquet(f"{table_dir}/{FINISHED}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, key: str, schema: str | T.StructType) -> DataFrame:
@@ -30,9 +34,12 @@ def read_batches(spark: SparkSession, table_dir: str, key: str, schema: str | T.
     data = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
     full = T.StructType(list(data.fields) + [T.StructField(key, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
     try:
+        finished = spark.read.schema(f"{key} bigint, {ATTEMPT} string").parquet(f"{table_dir}/{FINISHED}")
         rows = spark.read.schema(full).parquet(table_dir)
-    except AnalysisException:
-        # nothing has been written yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # nothing has been finished yet
         return spark.createDataFrame([], T.StructType(list(data.fields) + [T.StructField(key, T.LongType())]))
-    chosen = rows.groupBy(key).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    chosen = finished.groupBy(key).agg(F.min(ATTEMPT).alias(ATTEMPT))
     return rows.join(chosen, [key, ATTEMPT]).select(*[f.name for f in data.fields], key)
