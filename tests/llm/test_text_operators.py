@@ -37,7 +37,7 @@ def test_contamination_marks_every_word_of_copied_windows(spark, texts):
     rows = {r["doc_id"]: r for r in found.collect()}
 
     def words(text):
-        return re.findall(decontaminate.WORD, re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+        return [w for w in re.split(decontaminate.BETWEEN_WORDS, re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")) if w]
 
     for i, text in enumerate(texts):
         own, hit, ids = words(text), set(), set()

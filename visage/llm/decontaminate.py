@@ -13,39 +13,54 @@ Everything runs as Spark SQL functions inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visage.llm.common import broadcast_if_small, lower_ascii, read, stored
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 13  # words of an item that count as a copied passage
-GRAM = 6  # words per fingerprint
+GRAM = 6  # words per fingerprint, an even number
 HITS_FOR_SHARE = 20  # contaminated: at least one word in twenty is hit
 
 
 def words_of(text: Column) -> Column:
-    """The lower-cased words of a text; none for null."""
-    return F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0))
+    """The lower-cased words of a text; none for null.
+
+    The text is split between words: extracting them match by match copies the whole text
+    for every word.
+    """
+    return F.array_remove(F.split(lower_ascii(text), BETWEEN_WORDS), "")
+
+
+def _along(values: str, combine: Callable[..., Column], offsets: Sequence[int]) -> Column:
+    """``combine`` of the entries at ``offsets`` from each place of an array, where all exist."""
+    last = F.size(values) - 1 - max(offsets)
+    at = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(at, lambda i: combine(*[F.get(values, i + j) for j in offsets]))
 
 
 def _with_grams(df: DataFrame) -> DataFrame:
     """Add ``grams``, the hash of the ``GRAM`` words from each position of ``words`` on."""
     hashed = df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    at = F.when(F.size("words") >= GRAM, F.sequence(F.lit(0), F.size("words") - GRAM)).otherwise(
-        F.array().cast("array<int>")
-    )
-    grams = F.transform(at, lambda i: F.xxhash64(*[F.get("hashes", i + j) for j in range(GRAM)]))
-    return hashed.withColumn("grams", grams).drop("hashes")
+    paired = hashed.withColumn("pairs", _along("hashes", F.xxhash64, (0, 1)))
+    return paired.withColumn("grams", _along("pairs", F.xxhash64, range(0, GRAM, 2))).drop("hashes", "pairs")
 
 
-def _fingerprints() -> Column:
-    """The smallest of ``grams`` in each window of words, without repeats."""
-    span = WINDOW - GRAM + 1
-    at = F.when(F.size("grams") >= span, F.sequence(F.lit(1), F.size("grams") - span + 1)).otherwise(
-        F.array().cast("array<int>")
-    )
-    return F.array_distinct(F.transform(at, lambda i: F.array_min(F.slice("grams", i, span))))
+def _with_fingerprints(df: DataFrame) -> DataFrame:
+    """Add ``prints``, the smallest of ``grams`` in each window of words, without repeats.
+
+    Minima of overlapping runs give those of runs up to twice as long.
+    """
+    covered, span = 1, WINDOW - GRAM + 1
+    df = df.withColumn("prints", F.col("grams"))
+    while covered < span:
+        step = min(covered, span - covered)
+        df = df.withColumn("prints", _along("prints", F.least, (0, step)))
+        covered += step
+    return df.withColumn("prints", F.array_distinct("prints"))
 
 
 def _passages(starts: Column, length: int) -> Column:
@@ -82,11 +97,11 @@ def _sampled(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Fingerprint every document once: ``(doc_id, n_words, seeds)``, ``seeds`` being the
     fingerprints that it shares with the items' full windows."""
     prints = stored(
-        _with_grams(windows.where(F.col("length") == WINDOW)).select(F.explode(_fingerprints()).alias("gram")).distinct(),
+        _with_fingerprints(_with_grams(windows.where(F.col("length") == WINDOW))).select(F.explode("prints").alias("gram")).distinct(),
         "benchmark_fingerprints",
     )
-    words = _with_grams(docs.select("doc_id", words_of(F.col("text")).alias("words")))
-    each = words.select("doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer(_fingerprints()))
+    words = _with_fingerprints(_with_grams(docs.select("doc_id", words_of(F.col("text")).alias("words"))))
+    each = words.select("doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer("prints"))
     joined = each.join(broadcast_if_small(prints), F.col("col") == F.col("gram"), "left")
     # a document's first row carries its word count; of the others only matches go on
     kept = joined.where("gram is not null or pos = 0 or pos is null")
