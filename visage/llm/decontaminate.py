@@ -8,7 +8,9 @@ about two fingerprints for every ``WINDOW - GRAM + 2`` words. Fingerprints of do
 joined with those of the items; around each match the surrounding windows are then compared
 word for word, which extends the match to the exact span and discards chance matches.
 
-Everything runs as Spark SQL functions inside the JVM.
+Everything runs as Spark SQL functions inside the JVM. Arrays are unfolded by the outer forms
+of ``explode`` and ``inline``: before the plain forms Spark puts a filter on the array's size,
+which would compute the whole chain of expressions behind the array again.
 """
 
 from __future__ import annotations
@@ -97,7 +99,7 @@ def _sampled(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Fingerprint every document once: ``(doc_id, n_words, seeds)``, ``seeds`` being the
     fingerprints that it shares with the items' full windows."""
     prints = stored(
-        _with_fingerprints(_with_grams(windows.where(F.col("length") == WINDOW))).select(F.explode("prints").alias("gram")).distinct(),
+        _with_fingerprints(_with_grams(windows.where(F.col("length") == WINDOW))).select(F.explode_outer("prints").alias("gram")).distinct(),
         "benchmark_fingerprints",
     )
     words = _with_fingerprints(_with_grams(docs.select("doc_id", words_of(F.col("text")).alias("words"))))
@@ -126,7 +128,7 @@ def _near_fingerprints(docs: DataFrame, sampled: DataFrame, windows: DataFrame)
         found, lambda p: F.sequence(F.greatest(p - back, F.lit(0)), F.greatest(F.least(p, last), F.greatest(p - back, F.lit(0))))
     )
     near = _with_grams(suspects).withColumn("starts", F.array_distinct(F.flatten(around)))
-    candidates = near.select("doc_id", F.inline(_passages(F.col("starts"), WINDOW)))
+    candidates = near.select("doc_id", F.inline_outer(_passages(F.col("starts"), WINDOW)))
     return _matching(candidates, windows.where(F.col("length") == WINDOW), WINDOW)
 
 
@@ -147,7 +149,7 @@ def _copied_spans(docs: DataFrame, sampled: DataFrame, windows: DataFrame) -> Da
     short = [r[0] for r in windows.where(F.col("length") < WINDOW).select("length").distinct().collect()]
     for length in sorted(short):
         words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-        passages = words.select("doc_id", F.inline(_passages(_all_starts(length), length)))
+        passages = words.select("doc_id", F.inline_outer(_passages(_all_starts(length), length)))
         spans = spans.union(_matching(passages, windows.where(F.col("length") == length), length))
     return spans
 
