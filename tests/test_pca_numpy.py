@@ -111,3 +111,11 @@ def test_fit_is_the_same_over_many_input_partitions(fitted):
     again = pca.fit_basis(spread, 63)
     assert np.allclose(again.mean, basis.mean, rtol=1e-12)
     assert np.allclose(again.eigenvalues, basis.eigenvalues, rtol=1e-9)
+
+
+def test_fit_tasks_follow_the_input_beyond_the_core_count(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, pca.FOLDED_PARTITIONS * (cores + 2))
+    assert pca.folding_tasks(many).rdd.getNumPartitions() == cores + 2
+    assert pca.folding_tasks(spark.range(0, 10, 1, cores + 1)).rdd.getNumPartitions() == cores
+    assert pca.folding_tasks(spark.range(0, 10, 1, 1)).rdd.getNumPartitions() == 1

@@ -5,14 +5,15 @@ N - 1, eigenvalues in descending order, and each component a unit eigenvector wh
 largest-magnitude entry is positive (lowest index on ties).
 
 Scale: the data is read once. Every task folds its rows into a d x d moment matrix with
-BLAS inside an Arrow-batched stage; there are at most as many tasks as cores, so the
-partial matrices Spark shuffles and sums do not grow with the data; only the d x d
+BLAS inside an Arrow-batched stage; each task reads many input partitions, so there are
+few partial matrices for Spark to shuffle and sum; only the d x d
 covariance reaches the driver (6.5 MB at d = 900), however many rows there are.
 Projection ships the k x d basis to the tasks and never shuffles.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,9 @@ BASIS_SCHEMA = T.StructType(
 # A basis larger than this is not shipped to tasks inside the task closure.
 MAX_BASIS_BYTES = 256 * 1024 * 1024
 
+# Input partitions that one task of a fit reads at most, once every core has a task.
+FOLDED_PARTITIONS = 32
+
 
 @dataclass
 class PcaBasis:
@@ -149,15 +153,17 @@ def _problem_rows(keys, reasons, lengths, bad) -> pa.RecordBatch:
 
 
 def folding_tasks(df: DataFrame) -> DataFrame:
-    """``df`` read by at most as many tasks as the cluster has cores.
+    """``df`` with up to ``FOLDED_PARTITIONS`` input partitions merged into one task.
 
-    Each task of a folding stage returns one ``d``-row partial matrix, so the partials
-    that Spark shuffles and sums grow with the task count, not with the data: at
-    d = 900 one partial is 6.5 MB. Merging input partitions is a narrow step (no
-    shuffle); each task simply reads more of them.
+    Each task of a folding stage returns one ``d``-row partial matrix (6.5 MB at d = 900),
+    so fewer tasks mean fewer partials to shuffle and sum. The task count follows the input
+    and is never below the core count at the start: a task's share of the data stays
+    bounded when a job starts on few cores and gets more later. Merging is a narrow step
+    (no shuffle).
     """
-    slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    return df.coalesce(slots) if df.rdd.getNumPartitions() > slots else df
+    parts = df.rdd.getNumPartitions()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(parts / FOLDED_PARTITIONS))
+    return df.coalesce(tasks) if parts > tasks else df
 
 
 def vector_moments(samples: DataFrame, vector: str, d: int, key: str = "sample_id", quarantine: str | None = None):
