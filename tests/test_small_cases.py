@@ -135,3 +135,32 @@ def test_holdout_rejects_small_class(spark):
     test = split.holdout_per_class(df.where(F.col("label") == "b"), 3).collect()
     assert len(test) == 3
     assert split.training_remainder(df.where(F.col("label") == "b"), 3).count() == 0
+
+
+def test_hot_label_is_joined_by_many_tasks_when_classes_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(classes, "BROADCAST_BYTES", 0)
+    rows = spark.range(3000).selectExpr("id AS sample_id", "IF(id % 3 = 0, concat('p', id % 7), 'hot') AS label", "array(double(id % 10), 0D) AS z")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        centroids = classes.class_centroids(rows, "z", 2)
+        joined = classes.distance_to_centroid(rows, centroids, "z", 2)
+        tasks = joined.where("label = 'hot'").select(F.spark_partition_id()).distinct().count()
+        radius = {r["label"]: r["radius"] for r in classes.class_radius(rows, "z", 2).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert tasks > 4
+    values = {}
+    for i in range(3000):
+        values.setdefault(f"p{i % 7}" if i % 3 == 0 else "hot", []).append(i % 10)
+    assert radius == {k: pytest.approx(max(abs(x - np.mean(v)) for x in v)) for k, v in values.items()}
+
+
+def test_nearest_class_ties_go_to_the_smaller_label(spark):
+    people = spark.createDataFrame([("b", [2.0, 0.0]), ("a", [0.0, 0.0]), ("c", [9.0, 0.0])], "label string, centroid array<double>")
+    faces = _scores(spark, [(0, "x", "f", [1.0, 0.0]), (1, "a", "f", [8.0, 0.0]), (2, "b", "f", [2.0, 1.0])])
+    got = {tuple(r) for r in classes.nearest_class(faces, people, 2).collect()}
+    assert got == {(0, "a", 1.0), (1, "c", 1.0), (2, "b", 1.0)}

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from visage.functions.vectors import l2_distance, require_valid_vector
 from visage.operators.ordering import with_row_index
-from visage.operators.pairs import all_pair_distances, nearest_pair
+from visage.operators.pairs import all_pair_distances, nearest_neighbours, nearest_pair
+from visage.session import job_dir, keep_sums_in_memory
+from visage.sources.store import write_table
 
 # Class tables smaller than this are broadcast to the sample-side join.
 BROADCAST_BYTES = 64 * 1024 * 1024
+# Parts that a label's rows are dealt to when the class table is larger than that.
+LABEL_PARTS = 32
 
 
 def distinct_labels(samples: DataFrame, label: str = "label") -> DataFrame:
@@ -38,6 +42,7 @@ def gather_rows(samples: DataFrame, ids: DataFrame, key: str = "sample_id") -> D
 
 def class_centroids(samples: DataFrame, vector: str = "pixels", d: int = 900, label: str = "label", key: str = "sample_id") -> DataFrame:
     """``(label, n, centroid)``: row count and element-wise mean vector per class."""
+    keep_sums_in_memory(samples.sparkSession)
     checked = samples.select(label, require_valid_vector(vector, d, key).alias("_v"))
     stats = Summarizer.metrics("mean", "count").summary(array_to_vector("_v")).alias("s")
     return checked.groupBy(label).agg(stats).select(
@@ -45,17 +50,22 @@ def class_centroids(samples: DataFrame, vector: str = "pixels", d: int = 900, la
     )
 
 
-def _class_side(classes: DataFrame, d: int) -> DataFrame:
-    n = classes.count()
-    return F.broadcast(classes) if n * (d * 8 + 64) <= BROADCAST_BYTES else classes
+def _with_centroids(rows: DataFrame, classes: DataFrame, d: int, label: str, key: str) -> DataFrame:
+    """``rows`` with the ``centroid`` of their class. A class table too large to broadcast is
+    copied to ``LABEL_PARTS`` parts of every label, so a label that holds a third of all
+    rows is still joined by many tasks."""
+    if classes.count() * (d * 8 + 64) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(classes), label)
+    parts = classes.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(LABEL_PARTS - 1))))
+    part = F.pmod(F.xxhash64(key), F.lit(LABEL_PARTS)).cast("int")
+    return rows.withColumn("_part", part).join(parts, [label, "_part"]).drop("_part")
 
 
 def distance_to_centroid(samples: DataFrame, classes: DataFrame, vector: str = "pixels", d: int = 900, label: str = "label", key: str = "sample_id") -> DataFrame:
     """``(sample_id, label, distance)``: Euclidean distance from each row to its class centroid."""
-    classes = classes.select(label, "centroid").persist()
-    joined = samples.select(key, label, require_valid_vector(vector, d, key).alias("_v")).join(
-        _class_side(classes, d), on=label
-    )
+    classes = write_table(classes.select(label, "centroid"), job_dir(samples.sparkSession, "class_centroids"))
+    rows = samples.select(key, label, require_valid_vector(vector, d, key).alias("_v"))
+    joined = _with_centroids(rows, classes, d, label, key)
     return joined.select(key, label, l2_distance("_v", "centroid").alias("distance"))
 
 
@@ -67,6 +77,14 @@ def class_radius(samples: DataFrame, vector: str = "pixels", d: int = 900, label
     return dist.groupBy(label).agg(F.max("distance").alias("radius"))
 
 
+def nearest_class(samples: DataFrame, classes: DataFrame, d: int, vector: str = "z", label: str = "label", key: str = "sample_id") -> DataFrame:
+    """``(sample_id, predicted_label, distance)``: the class whose centroid is closest to each
+    row, ties to the smaller label."""
+    ranked = with_row_index(classes.select(label, F.col("centroid").alias(vector)), [label], out=key)
+    found = nearest_neighbours(samples, ranked, 1, d=d, id_col=key, label_col=label, vec_col=vector, same_ids=False)
+    return found.select(F.col("id").alias(key), F.col("label").alias("predicted_label"), "distance")
+
+
 def centroid_distances(classes: DataFrame, d: int, label: str = "label", centroid: str = "centroid") -> DataFrame:
     """``(label_a, label_b, distance)`` for every pair of classes with ``label_a < label_b``."""
     pairs = all_pair_distances(classes, d=d, id_col=None, label_col=label, vec_col=centroid)
@@ -89,7 +107,7 @@ def closest_sample_pair(samples: DataFrame, label_a: str, label_b: str, d: int,
     rows = samples.select(key, label, file, require_valid_vector(vector, d, key).alias("_v"))
     side_a = rows.where(F.col(label) == F.lit(label_a))
     side_b = rows.where(F.col(label) == F.lit(label_b))
-    best = nearest_pair(side_a, side_b, d=d, id_col=key, label_col=label, vec_col="_v", distinct_labels=False, project=project)
+    best = nearest_pair(side_a, side_b, d=d, id_col=key, label_col=label, vec_col="_v", project=project)
     files_a = side_a.select(F.col(key).alias("id_a"), F.col(file).alias("file_a"))
     files_b = side_b.select(F.col(key).alias("id_b"), F.col(file).alias("file_b"))
     return (
@@ -112,7 +130,7 @@ def nearest_cross_class_samples(scores: DataFrame, d: int, vector: str = "z", la
     """One row: the closest two rows filed under different labels, ``a`` holding the
     smaller label; ties to the smaller ``(label_a, label_b, sample_a, sample_b)``."""
     rows = scores.select(key, label, file, vector)
-    best = nearest_pair(rows, d=d, id_col=key, label_col=label, vec_col=vector, distinct_labels=True)
+    best = nearest_pair(rows, d=d, id_col=key, label_col=label, vec_col=vector)
     files = rows.select(F.col(key).alias("_id"), F.col(file).alias("_file"))
     fa = files.withColumnRenamed("_id", "id_a").withColumnRenamed("_file", "file_a")
     fb = files.withColumnRenamed("_id", "id_b").withColumnRenamed("_file", "file_b")

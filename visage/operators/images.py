@@ -222,47 +222,45 @@ def filter_min_size(boxes: DataFrame, w: int = MIN_FACE, h: int = MIN_FACE) -> D
     return boxes.where((F.col("w") >= w) & (F.col("h") >= h))
 
 
-def _with_boxes(boxes: DataFrame, photos: DataFrame, photo_cols) -> DataFrame:
-    """Join boxes to their photos' columns, broadcasting the box side when it is small."""
-    n = boxes.count()
-    side = F.broadcast(boxes) if n <= BROADCAST_BOXES else boxes
-    return photos.select("photo_id", *photo_cols).join(side, "photo_id")
+def _with_boxes(boxes: DataFrame, photos: DataFrame) -> DataFrame:
+    """Each photo that has boxes once, with all of them in the list ``boxes``; the box side
+    is broadcast when it is small."""
+    columns = [c for c in boxes.columns if c != "photo_id"]
+    listed = boxes.groupBy("photo_id").agg(F.collect_list(F.struct(*columns)).alias("boxes"))
+    return photos.join(F.broadcast(listed) if boxes.count() <= BROADCAST_BOXES else listed, "photo_id")
+
+
+def _each_box(batch: pa.RecordBatch):
+    """``(row, image, box)`` for every box of a batch of photos."""
+    boxes = batch.column(batch.schema.get_field_index("boxes")).to_pylist()
+    for row, (img, listed) in enumerate(zip(_images(batch), boxes, strict=True)):
+        for box in listed:
+            yield row, img, box
 
 
 def crop(boxes: DataFrame, photos: DataFrame) -> DataFrame:
     """``(box_id, height, width, channels, pixels)``: each distinct box's region of its photo,
     bytes as unsigned values with channels interleaved as stored."""
     distinct = boxes.select("box_id", "photo_id", "x", "y", "w", "h").dropDuplicates(["box_id"])
-    joined = _with_boxes(distinct, photos.where(F.col("image").isNotNull()), ["image"])
-    fields = [
-        T.StructField("height", T.IntegerType()),
-        T.StructField("width", T.IntegerType()),
-        T.StructField("channels", T.IntegerType()),
-        T.StructField("pixels", T.ArrayType(T.IntegerType())),
-    ]
-    keep = ["box_id", "x", "y", "w", "h"]
+    joined = _with_boxes(distinct, photos.where(F.col("image").isNotNull()).select("photo_id", "image"))
 
     def run(batches):
         for batch in batches:
-            imgs = _images(batch)
-            xs, ys, ws, hs = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in "xywh")
-            out = [[], [], [], []]
-            for img, x, y, w, h in zip(imgs, xs, ys, ws, hs):
-                if img is None:
-                    out[0].append(None), out[1].append(None), out[2].append(None), out[3].append(None)
-                    continue
-                region = crop_array(img, x, y, w, h)
-                out[0].append(region.shape[0])
-                out[1].append(region.shape[1])
-                out[2].append(img.shape[2])
-                out[3].append(region.reshape(-1))
-            cols = [batch.column(batch.schema.get_field_index("box_id")),
-                    pa.array(out[0], pa.int32()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.int32()), int_lists(out[3])]
+            ids, heights, widths, channels, regions = [], [], [], [], []
+            for _, img, box in _each_box(batch):
+                region = None if img is None else crop_array(img, box["x"], box["y"], box["w"], box["h"])
+                ids.append(box["box_id"])
+                heights.append(None if img is None else region.shape[0])
+                widths.append(None if img is None else region.shape[1])
+                channels.append(None if img is None else img.shape[2])
+                regions.append(None if img is None else region.reshape(-1))
+            cols = [pa.array(ids, pa.int64()), *(pa.array(v, pa.int32()) for v in (heights, widths, channels)), int_lists(regions)]
             yield pa.RecordBatch.from_arrays(cols, names=["box_id", "height", "width", "channels", "pixels"])
 
-    schema = T.StructType([T.StructField("box_id", T.LongType())] + fields)
     bound_arrow_batches(joined.sparkSession)
-    return joined.select(*keep, "image").mapInArrow(run, schema)
+    return joined.select("image", "boxes").mapInArrow(
+        run, "box_id bigint, height int, width int, channels int, pixels array<int>"
+    )
 
 
 SAMPLE_FIELDS = [
@@ -293,19 +291,20 @@ def usable_photos(photos: DataFrame, suffix: str = "HEIC") -> DataFrame:
 def _faces_from_boxes(joined: DataFrame, side: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            imgs = _images(batch)
-            get = lambda c: batch.column(batch.schema.get_field_index(c))
-            xs, ys, ws, hs = (get(c).to_pylist() for c in "xywh")
-            vecs = [None if img is None else face_vector(img, x, y, w, h, side) for img, x, y, w, h in zip(imgs, xs, ys, ws, hs)]
-            keep = np.array([v is not None for v in vecs], dtype=bool)
-            idx = pa.array(np.nonzero(keep)[0])
-            cols = [get(c).take(idx) for c in ["photo_id", "label", "file", "x", "y", "w", "h"]]
-            feats = double_lists([v for v in vecs if v is not None])
-            yield pa.RecordBatch.from_arrays(cols + [feats], names=["photo_id", "label", "file", "x", "y", "w", "h", "features"])
+            faces = [
+                (row, box, vector)
+                for row, img, box in _each_box(batch)
+                if img is not None and (vector := face_vector(img, box["x"], box["y"], box["w"], box["h"], side)) is not None
+            ]
+            rows = pa.array([row for row, _, _ in faces], pa.int64())
+            cols = [batch.column(batch.schema.get_field_index(c)).take(rows) for c in ("photo_id", "label", "file")]
+            cols += [pa.array([box[c] for _, box, _ in faces], pa.int32()) for c in "xywh"]
+            cols.append(double_lists([vector for _, _, vector in faces]))
+            yield pa.RecordBatch.from_arrays(cols, names=["photo_id", "label", "file", "x", "y", "w", "h", "features"])
 
     schema = "photo_id bigint, label string, file string, x int, y int, w int, h int, features array<double>"
     bound_arrow_batches(joined.sparkSession)
-    faces = joined.select("photo_id", "label", "file", "x", "y", "w", "h", "image").mapInArrow(run, schema)
+    faces = joined.select("photo_id", "label", "file", "image", "boxes").mapInArrow(run, schema)
     return faces.select(
         sample_id("photo_id", "x", "y", "w", "h").alias("sample_id"),
         "photo_id", nfc("label").alias("label"), "file", "x", "y", "w", "h",
@@ -323,7 +322,7 @@ def extract_samples(photos: DataFrame, boxes: DataFrame, side: int = FACE_SIDE,
     """One sample per distinct box of a usable photo: label (NFC), file, box, thumbnail
     name and the ``side x side`` gray face as a vector. Photos without boxes give nothing."""
     photos = usable_photos(photos).select("photo_id", "label", "file", "image")
-    joined = _with_boxes(distinct_boxes(boxes, min_w, min_h), photos, ["label", "file", "image"])
+    joined = _with_boxes(distinct_boxes(boxes, min_w, min_h), photos)
     return _faces_from_boxes(joined, side)
 
 

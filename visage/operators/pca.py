@@ -36,9 +36,6 @@ BASIS_SCHEMA = T.StructType(
     ]
 )
 
-# A basis larger than this is not shipped to tasks inside the task closure.
-MAX_BASIS_BYTES = 256 * 1024 * 1024
-
 # Input partitions that one task of a fit reads at most, once every core has a task.
 FOLDED_PARTITIONS = 32
 
@@ -67,8 +64,6 @@ class PcaBasis:
         if not rows or rows[0][0] != 0:
             raise ValueError("a basis needs its mean as component 0")
         mean = np.asarray(rows[0][2], dtype=np.float64)
-        if mean.nbytes * len(rows) > MAX_BASIS_BYTES:
-            raise ValueError("basis too large to ship to tasks")
         comps = rows[1:]
         d = mean.shape[0]
         return PcaBasis(
@@ -264,10 +259,11 @@ def pca_project(samples: DataFrame, basis, vector: str = "pixels", out: str = "z
     b = _as_basis(basis)
     d = b.mean.shape[0]
     keep = list(keep) if keep is not None else [c for c in samples.columns if c != vector]
-    mean, basis_t = b.mean, np.ascontiguousarray(b.components.T)
+    shared = samples.sparkSession.sparkContext.broadcast((b.mean, np.ascontiguousarray(b.components.T)))
     vec_pos = len(keep)
 
     def run(batches):
+        mean, basis_t = shared.value
         for batch in batches:
             x = list_to_matrix(batch.column(vec_pos), d, batch.column(vec_pos + 1))
             z = project_rows(x - mean, basis_t)
@@ -284,10 +280,11 @@ def pca_reconstruct(scores: DataFrame, basis, z: str = "z", add_mean: bool = Fal
     b = _as_basis(basis)
     k = b.components.shape[0]
     keep = list(keep) if keep is not None else [c for c in scores.columns if c != z]
-    comps, mean = b.components, b.mean
+    shared = scores.sparkSession.sparkContext.broadcast((b.components, b.mean))
     pos = len(keep)
 
     def run(batches):
+        comps, mean = shared.value
         for batch in batches:
             zz = list_to_matrix(batch.column(pos), k)
             r = project_rows(zz, comps)

@@ -14,7 +14,9 @@ from visage.functions.names import nfc
 from visage.functions.vectors import reshape_vector as reshape_expr
 from visage.operators import classes as cls
 from visage.operators import pca
+from visage.operators.pairs import nearest_neighbours
 from visage.operators.validate import DIM, valid_samples, validate_samples
+from visage.plans.split import mark_samples
 from visage.session import job_dir
 from visage.sources.store import write_table
 from visage.sources.tables import read_face_samples
@@ -24,6 +26,10 @@ DISTANCE_K = 63
 DISTANCE_DROP = 3
 # Components of the gallery and of the reconstruction report.
 GALLERY_K = 60
+# Slack when a face's distance is compared with a person's radius.
+KNOWN_SLACK = 0.001
+# Faces returned by the search for similar ones.
+SIMILAR = 5
 # The class whose rows the single-class queries select.
 FOCUS_LABEL = "Maelis Okonkwo-Varga"
 
@@ -181,7 +187,7 @@ def class_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     basis, valid = _fit_and_quarantine(spark, tables_dir, DISTANCE_K, out)
     scores = _trimmed_scores(spark, valid, out, basis)
     d = DISTANCE_K - DISTANCE_DROP
-    centroids = cls.class_centroids(scores, vector="z", d=d).persist()
+    centroids = write_table(cls.class_centroids(scores, vector="z", d=d), f"{out}/centroids")
     radius = cls.class_radius(scores, vector="z", d=d, classes=centroids)
     summary = centroids.join(radius, "label").select("label", "n", "centroid", "radius")
     return write_table(summary, f"{out}/classes")
@@ -196,6 +202,50 @@ def nearest_cross_class_samples(spark: SparkSession, tables_dir: str) -> DataFra
     return cls.nearest_cross_class_samples(scores, d=DISTANCE_K - DISTANCE_DROP)
 
 
+def recognize_held_out_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the person on each held-out face by the nearest mean of the training faces.
+
+    Components, means and radii come from training faces alone. ``known`` tells whether the
+    face lies within the radius of the person it is taken for. The share named correctly is
+    written per person and overall (label null), beside the predictions.
+    """
+    out = job_dir(spark, "recognize_held_out_faces")
+    marked = mark_samples(read_face_samples(spark, tables_dir), out)
+    write_table(validate_samples(marked, DIM), f"{out}/quarantine")
+    valid = valid_samples(marked, DIM)
+    basis = pca.fit_basis(valid.where("split = 'train'"), DISTANCE_K).drop_leading(DISTANCE_DROP)
+    scores = write_table(pca.pca_project(valid, basis, keep=["sample_id", "label", "split"]), f"{out}/scores")
+    train, test = scores.where("split = 'train'"), scores.where("split = 'test'")
+    d = DISTANCE_K - DISTANCE_DROP
+    people = write_table(cls.class_centroids(train, vector="z", d=d), f"{out}/people")
+    radius = cls.class_radius(train, vector="z", d=d, classes=people).withColumnRenamed("label", "predicted_label")
+    named = test.select("sample_id", "label").join(cls.nearest_class(test, people, d), "sample_id").join(radius, "predicted_label")
+    known = F.col("distance") <= F.col("radius") + KNOWN_SLACK
+    result = write_table(named.select("sample_id", "label", "predicted_label", "distance", known.alias("known")), f"{out}/predictions")
+    right = F.avg((F.col("label") == F.col("predicted_label")).cast("double")).alias("share_right")
+    write_table(result.rollup("label").agg(F.count(F.lit(1)).alias("n"), right), f"{out}/accuracy")
+    return result
+
+
+def similar_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every valid face the five other faces closest to it in trimmed PCA space."""
+    out = job_dir(spark, "similar_faces")
+    samples = read_face_samples(spark, tables_dir)
+    basis = pca.fit_basis(samples, DISTANCE_K, quarantine=f"{out}/quarantine")
+    scores = _trimmed_scores(spark, valid_samples(samples, DIM), out, basis)
+    found = nearest_neighbours(scores, scores, SIMILAR, d=DISTANCE_K - DISTANCE_DROP)
+    return found.select(
+        F.col("id").alias("sample_id"), "rank",
+        F.col("neighbour").alias("neighbour_id"), F.col("label").alias("neighbour_label"), "distance",
+    )
+
+
+def component_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean face (component 0) and the first 60 components, each as 30 rows of 30 values."""
+    basis = pca.pca_fit(_valid(spark, tables_dir), k=GALLERY_K)
+    return basis.select("component", "eigenvalue", reshape_expr("vector", 30, 30).alias("rows"))
+
+
 def pca_gallery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mean face and the first 60 components as 30 x 30 gray panels."""
     out = job_dir(spark, "pca_gallery_job")

@@ -55,6 +55,17 @@ def bound_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_BYTES, SESSION_DEFAULTS[ARROW_BATCH_BYTES])
 
 
+CLASS_SUMS = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
+
+def keep_sums_in_memory(spark: SparkSession) -> None:
+    """Let a task sum the vectors of up to 4,096 classes (about 90 MB at 900 values) before it
+    sorts them; Spark's own limit of 128 would sort every row's vector. A larger limit set by
+    the user is kept."""
+    if int(spark.conf.get(CLASS_SUMS, "128")) < 4096:
+        spark.conf.set(CLASS_SUMS, "4096")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
