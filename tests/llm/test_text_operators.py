@@ -103,9 +103,8 @@ def test_repeated_strings_are_removed_exactly(spark, texts):
 def test_packing_keeps_every_id_once(spark, texts):
     from tokenizers import Tokenizer
 
-    docs = [*texts, "long words and  spaces\n\n " * 1500, "<|endoftext|> ² x\x1c y"]
+    docs = [*texts, "long words and  spaces\n\n " * 1500, "<|endoftext|> ² x\x1c y", "a  <|endoftext|><|endoftext|>  b <|endoftext"]
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     ids = [[*encoder.encode(t or "", add_special_tokens=False).ids, 1] for t in docs]
     rows = packing.pack_documents(table(spark, docs)).collect()
     for doc, own in enumerate(ids):

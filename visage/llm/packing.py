@@ -11,6 +11,7 @@ rank: the i-th piece of a length takes the i-th place planned for that length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -36,15 +37,29 @@ CHUNK = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
 class Encoder:
-    """Byte-level BPE over a rank file; returns ids as packed little-endian 32-bit numbers."""
+    """Byte-level BPE over a rank file; returns ids as packed little-endian 32-bit numbers.
+
+    The JSON file beside the rank file lists the added tokens, such as ``<|endoftext|>``.
+    Where a text holds one literally it gets that token's id, and the text between two of
+    them is encoded on its own.
+    """
 
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as vocabulary:
+            added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+        self._added = {token: np.array([i], "<u4").tobytes() for token, i in added.items()}
+        longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+        self._between = re.compile(f"({longest_first or '(?!)'})")
         self._known: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
+        parts = self._between.split(text)  # every second part is an added token
+        return b"".join(self._added[part] if i % 2 else self._plain(part) for i, part in enumerate(parts))
+
+    def _plain(self, text: str) -> bytes:
         known, parts = self._known, []
         for chunk in CHUNK.findall(text):
             ids = known.get(chunk)
@@ -60,7 +75,8 @@ def pieces(documents: DataFrame, ranks_path: str, doc_id: str = "doc_id", text:
     """Tokenize every whole text, end it with id 1 and cut it every ``SEQUENCE`` ids.
 
     One row per piece: ``(doc_id, start, length, ids_crc32, doc_tokens)``. A null text is
-    empty and has one piece, the end id. The rank file must exist on every executor.
+    empty and has one piece, the end id. The rank file and the JSON file of the same name must
+    exist on every executor.
     """
     end = np.array([END_ID], "<u4").tobytes()
 
