@@ -142,6 +142,20 @@ def test_language_on_held_out_texts(spark, test_data_dir):
     assert language.train(docs.limit(0)).predict("a") == ("und", 0.0)
 
 
+def test_rare_language_is_learned_beside_a_hot_one(spark):
+    letters = "abcdefghijklmnopqrst"  # 160,000 made-up words, each more frequent than any of the rare language
+    hot = " ".join(a + b + c + d for a in letters for b in letters for c in letters for d in letters)
+    rare = "ыщё жюя эъь"  # made up too
+    docs = [(1, hot, "en"), (2, hot, "en"), (3, rare, "xx"), (4, "жюя", None), (5, "щёжъ", None), (5, "abcd", None), (6, None, None)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    model = language.train(docs)
+    assert model.languages == ["en", "xx"]
+    found = sorted((r["doc_id"], r["lang_pred"]) for r in language.identify(docs, model).collect())
+    assert found == [(1, "en"), (2, "en"), (3, "xx"), (4, "xx"), (5, "en"), (5, "xx"), (6, "und")]
+    kept = sorted((r["doc_id"], r["lang"]) for r in language.keep_identified(docs, model).collect())
+    assert kept == found[:-1]
+
+
 def test_class_model_beats_word_frequencies(spark, test_data_dir):
     docs = spark.read.parquet(os.path.join(test_data_dir, "sf0.01", "documents.parquet"))
     model, counts = class_lm.train(docs.where(~class_lm.held_out()))

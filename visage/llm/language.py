@@ -1,19 +1,26 @@
 """Language identification by known words first, then ever shorter character n-grams.
 
-The model holds the relative frequency of words per language. A known word votes with its
+The model holds the frequency of words per language. A known word votes with its
 log-frequency in each language; an unseen word falls back to its character 5-grams, and if
-the model knows none of them to 4-grams, and so on down to single letters. Both tables are
-counted over every training text; what is kept of them is bounded by ``MAX_WORDS`` and
-``MAX_GRAMS``, so the model has a fixed size however large the corpus is.
+the model knows none of them to 4-grams, and so on down to single letters. Both tables hold
+every word and n-gram of the training texts, so a language with few texts is learned beside
+any number of others.
+
+The tables stay distributed. The most frequent words also go to all tasks, where they vote
+at once; the other words of a text meet their counts in a join. A word votes only in the
+languages that have it: what it gives all others depends on its level alone (a known word,
+or the length of its n-grams), and is added per text in the end.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,94 +28,76 @@ from visage.llm.common import most_frequent, read, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
-MAX_WORDS = 100_000  # most frequent (word, language) pairs kept
-MAX_GRAMS = 200_000  # most frequent n-grams kept
-COUNTER_ENTRIES = 400_000  # distinct words a task holds before it passes their counts on
+HEAD_WORDS = 100_000  # words whose counts are sent to every task
+COUNTER_ENTRIES = 400_000  # distinct words or n-grams a task holds before it passes their counts on
 UNKNOWN = "und"
 
 
+@dataclass
 class Model:
-    """Log-frequencies of words and n-grams, one column per language."""
-
-    def __init__(self, languages: list[str], words: dict[str, dict[str, int]]):
-        self.languages = languages
-        grams: dict[str, Counter] = {lang: Counter() for lang in languages}
-        for word, by_lang in words.items():
-            for lang, count in by_lang.items():
-                for gram in _all_grams(word):
-                    grams[lang][gram] += count
-        kept = Counter()
-        for counts in grams.values():
-            kept.update(counts)
-        frequent = [g for g, _ in sorted(kept.items(), key=lambda x: (-x[1], x[0]))[:MAX_GRAMS]]
-        self.words = {word: i for i, word in enumerate(words)}
-        self.grams = {gram: i + len(words) for i, gram in enumerate(frequent)}
-        self.logs = np.zeros((len(words) + len(frequent), len(languages)))
-        for column, lang in enumerate(languages):
-            total = sum(by_lang.get(lang, 0) for by_lang in words.values())
-            self.logs[: len(words), column] = [by_lang.get(lang, 0) for by_lang in words.values()]
-            self.logs[len(words) :, column] = [grams[lang][g] for g in frequent]
-            self.logs[: len(words), column] = np.log((self.logs[: len(words), column] + 0.5) / (total + len(words)))
-            sums = Counter()
-            for gram, count in grams[lang].items():
-                sums[len(gram)] += count
-            sizes = np.array([sums[len(g)] for g in frequent], float)
-            self.logs[len(words) :, column] = np.log((self.logs[len(words) :, column] + 0.5) / (sizes + len(frequent)))
-
-    def backoff(self, word: str) -> list[int]:
-        """Rows of the longest n-grams of an unseen word that the model knows."""
-        known = self.grams
-        for n in GRAM_LENGTHS:
-            found = [known[g] for i in range(len(word) - n + 1) if (g := word[i : i + n]) in known]
-            if found:
-                return found
-        return []
+    """Stored counts of words and n-grams by language, and what is derived from their sums.
+
+    ``floor[k]`` is the log-frequency, per language, of a word (k = 0) or an n-gram of k
+    letters that the language lacks. ``head`` numbers the rows of ``head_logs``.
+    """
+
+    languages: list[str]
+    words: DataFrame
+    grams: DataFrame
+    floor: np.ndarray
+    head: dict[str, int]
+    head_logs: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The most likely language of a text and its probability among the learned ones."""
-        words = WORD.findall((text or "").lower())
-        if not words or not self.languages:
-            return UNKNOWN, 0.0
-        rows, weights = [], []
-        for word, count in Counter(words).items():
-            row = self.words.get(word)
-            if row is not None:
-                rows.append(row)
-                weights.append(count)
-            elif found := self.backoff(word):
-                rows += found
-                weights += [count / len(found)] * len(found)
-        votes = np.array(weights) @ self.logs[rows] if rows else np.zeros(len(self.languages))
-        share = np.exp(votes - votes.max())
-        best = int(np.argmax(votes))
-        return self.languages[best], float(share[best] / share.sum())
-
-
-def _all_grams(word: str):
-    return (word[i : i + n] for n in GRAM_LENGTHS for i in range(len(word) - n + 1))
-
-
-def _count_words(batches):
-    """Partial counts of (language, word) in a task's training texts."""
-    counts: Counter = Counter()
-
-    def rows():
-        langs, words = zip(*counts, strict=True) if counts else ((), ())
-        out = pa.record_batch(
-            [pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(counts.values(), pa.int64())],
-            ["lang", "word", "n"],
-        )
+        """The most likely language of one text and its probability among the learned ones."""
+        one = self.words.sparkSession.createDataFrame([(0, text)], "doc_id long, text string")
+        return tuple(identify(one, self).select("lang_pred", "score").first())
+
+
+def _all_grams(word: str, lengths=GRAM_LENGTHS):
+    return (word[i : i + n] for n in lengths for i in range(len(word) - n + 1))
+
+
+def _partial_counts(name: str, add):
+    """Counts of (language, ``name``) in a task's rows; ``add`` puts a batch into counters by language."""
+
+    def rows(counts):
+        langs = [lang for lang, own in counts.items() for _ in own]
+        keys = [key for own in counts.values() for key in own]
+        n = [n for own in counts.values() for n in own.values()]
         counts.clear()
-        return out
+        return pa.record_batch([pa.array(langs, pa.string()), pa.array(keys, pa.string()), pa.array(n, pa.int64())], ["lang", name, "n"])
+
+    def run(batches):
+        counts: dict[str, Counter] = defaultdict(Counter)
+        for batch in batches:
+            for _ in add(counts, batch):
+                if sum(map(len, counts.values())) > COUNTER_ENTRIES:
+                    yield rows(counts)
+        yield rows(counts)
+
+    return run
 
-    for batch in batches:
-        for lang, text in zip(batch.column(0), batch.column(1), strict=True):
-            lang = lang.as_py()
-            for word, n in Counter(WORD.findall(text.as_py().lower())).items():
-                counts[lang, word] += n
-            if len(counts) > COUNTER_ENTRIES:
-                yield rows()
-    yield rows()
+
+def _add_words(counts, batch):
+    for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+        yield counts[lang.as_py()].update(WORD.findall(text.as_py().lower()))
+
+
+def _add_grams(counts, batch):
+    for word, by_lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        grams = list(_all_grams(word))
+        for one in by_lang:
+            own, n = counts[one["lang"]], one["n"]
+            for gram in grams:
+                own[gram] += n
+        yield
+
+
+def _by_key(counts: DataFrame, key: str) -> DataFrame:
+    """One stored row per ``key``: its total ``n`` and its counts ``by_lang``."""
+    sums = counts.groupBy(key, "lang").agg(F.sum("n").alias("n"))
+    return stored(sums.groupBy(key).agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("by_lang")), f"language_{key}s")
 
 
 def train(labelled: DataFrame, lang: str = "lang", text: str = "text") -> Model:
@@ -117,11 +106,116 @@ def train(labelled: DataFrame, lang: str = "lang", text: str = "text") -> Model:
     An empty table, or one without labels, gives a model that answers ``und``.
     """
     rows = labelled.select(F.col(lang).cast("string"), F.col(text).cast("string")).dropna()
-    counts = rows.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    words: dict[str, dict[str, int]] = {}
-    for row in sorted(most_frequent(stored(counts, "language_words"), MAX_WORDS).collect()):
-        words.setdefault(row["word"], {})[row["lang"]] = row["n"]
-    return Model(sorted({lang for by_lang in words.values() for lang in by_lang}), words)
+    schema = "lang string, {} string, n long"
+    words = _by_key(rows.mapInArrow(_partial_counts("word", _add_words), schema.format("word")), "word")
+    seen = words.select("word", "by_lang")
+    grams = _by_key(seen.mapInArrow(_partial_counts("gram", _add_grams), schema.format("gram")), "gram")
+
+    levels = words.select(F.lit(0).alias("level"), "by_lang").union(grams.select(F.length("gram"), "by_lang"))
+    sums = levels.select("level", F.inline("by_lang")).groupBy("level", "lang").agg(F.sum("n").alias("n")).collect()
+    languages = sorted({row["lang"] for row in sums})
+    totals = np.zeros((len(GRAM_LENGTHS) + 1, len(languages)))
+    for row in sums:
+        totals[row["level"], languages.index(row["lang"])] = row["n"]
+    distinct = np.array([words.count()] + [grams.count()] * len(GRAM_LENGTHS), float)
+    floor = np.log(0.5) - np.log(np.maximum(totals + distinct[:, None], 1))
+
+    frequent = most_frequent(words, HEAD_WORDS).collect()
+    column = {lang: i for i, lang in enumerate(languages)}
+    logs = np.tile(floor[0], (len(frequent), 1))
+    for i, row in enumerate(frequent):
+        for one in row["by_lang"]:
+            logs[i, column[one["lang"]]] += np.log1p(2 * one["n"])
+    return Model(languages, words, grams, floor, {row["word"]: i for i, row in enumerate(frequent)}, logs)
+
+
+PARTS = "row long, doc_id long, word string, times long, votes array<double>"
+
+
+def _split_votes(shared):
+    """A row per text with the votes of its frequent words, and one per other word of it.
+
+    ``votes`` is null in a text without letters. ``row`` tells apart texts that share a ``doc_id``.
+    """
+
+    def run(batches):
+        head, logs = shared.value
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            out = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                times = Counter(WORD.findall((text.as_py() or "").lower()))
+                known = [(head[word], n) for word, n in times.items() if word in head]
+                at, weights = np.array(known, np.int64).reshape(-1, 2).T
+                out.append((row, doc_id, None, 0, weights @ logs[at] if times else None))
+                out += [(row, doc_id, word, n, None) for word, n in times.items() if word not in head]
+                row += 1
+            types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.list_(pa.float64())]
+            columns = zip(*out, strict=True) if out else [[]] * len(types)
+            names = ["row", "doc_id", "word", "times", "votes"]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+    return run
+
+
+def _word_grams(lengths):
+    def run(batches):
+        for batch in batches:
+            found = [(w, g, n) for w in batch.column(0).to_pylist() for g, n in Counter(_all_grams(w, lengths)).items()]
+            words, grams, times = zip(*found, strict=True) if found else ((), (), ())
+            columns = [pa.array(words, pa.string()), pa.array(grams, pa.string()), pa.array(times, pa.int64())]
+            yield pa.record_batch(columns, ["word", "gram", "times"])
+
+    return run
+
+
+def _slots(model: Model, by_lang, level, share=1.0):
+    """Votes of one word or n-gram: ``(slot, vote)`` for each language that has it, then its
+    weight in the slot of its level, which follow those of the languages."""
+    names = F.array(*[F.lit(lang) for lang in model.languages])
+    votes = F.transform(
+        by_lang,
+        lambda one: F.struct(
+            (F.array_position(names, one["lang"]) - 1).cast("int").alias("slot"), (share * F.log1p(2 * one["n"])).alias("vote")
+        ),
+    )
+    own = F.struct((F.lit(len(model.languages)) + level).cast("int").alias("slot"), (F.lit(1.0) * share).alias("vote"))
+    return F.concat(votes, F.array(own))
+
+
+def _backoff(unseen: DataFrame, model: Model, lengths) -> DataFrame:
+    """``(word, slots)`` by the longest n-grams of each unseen word that the model knows."""
+    grams = unseen.mapInArrow(_word_grams(lengths), "word string, gram string, times long").join(model.grams, "gram")
+    levels = grams.groupBy("word", F.length("gram").alias("level")).agg(
+        F.sum("times").alias("total"), F.collect_list(F.struct("times", "by_lang")).alias("found")
+    )
+    best = levels.groupBy("word").agg(F.max_by(F.struct("level", "total", "found"), "level").alias("best")).select("word", "best.*")
+    one = best.select("word", "level", "total", F.explode("found").alias("one"))
+    return one.select("word", _slots(model, F.col("one.by_lang"), F.col("level"), F.col("one.times") / F.col("total")).alias("slots"))
+
+
+def _decide(languages: list[str], floor: np.ndarray):
+    def run(batches):
+        for batch in batches:
+            found = []
+            for slots in batch.column(1).to_pylist():
+                votes = np.zeros(len(languages) + len(floor))
+                seen = [(one["slot"], one["vote"]) for one in slots if one["slot"] is not None]
+                if not seen:
+                    found.append((UNKNOWN, 0.0))
+                    continue
+                for slot, vote in seen:
+                    votes[slot] = vote
+                # rounded, as the order in which votes are added up must not break a tie
+                votes = np.round(votes[: len(languages)] + votes[len(languages) :] @ floor, 9)
+                share = np.exp(votes - votes.max())
+                best = int(np.argmax(votes))
+                found.append((languages[best], float(share[best] / share.sum())))
+            langs, scores = zip(*found, strict=True) if found else ((), ())
+            columns = [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.record_batch(columns, ["doc_id", "lang_pred", "score"])
+
+    return run
 
 
 def identify(documents: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -131,19 +225,24 @@ def identify(documents: DataFrame, model: Model, doc_id: str = "doc_id", text: s
     has no letter. Equal votes go to the language that sorts first. Repeated rows give
     repeated rows, and other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    if not model.languages:
+        return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    shared = documents.sparkSession.sparkContext.broadcast((model.head, model.head_logs))
+    parts = stored(rows.mapInArrow(_split_votes(shared), PARTS), "language_parts")
+    rare = parts.where("word is not null").select("row", "doc_id", "word", "times")
 
-    def run(batches):
-        for batch in batches:
-            found = [shared.value.predict(t.as_py()) for t in batch.column(1)]
-            langs, scores = zip(*found, strict=True) if found else ((), ())
-            yield pa.record_batch(
-                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
+    unseen = stored(rare.select("word").distinct().join(model.words, "word", "left_anti"), "unseen_words")
+    longest = stored(_backoff(unseen, model, GRAM_LENGTHS[:1]), "unseen_word_votes")
+    shorter = _backoff(unseen.join(longest, "word", "left_anti"), model, GRAM_LENGTHS[1:])
+    seen = model.words.select("word", _slots(model, F.col("by_lang"), F.lit(0)).alias("slots"))
+    votes = rare.join(seen.union(longest).union(shorter), "word").select("row", "doc_id", "times", F.inline("slots"))
 
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    whole = parts.where("word is null").select("row", "doc_id", F.posexplode_outer("votes").alias("slot", "vote"))
+    whole = whole.union(votes.select("row", "doc_id", "slot", F.col("times") * F.col("vote")))
+    sums = whole.groupBy("row", "doc_id", "slot").agg(F.sum("vote").alias("vote"))
+    texts = sums.groupBy("row", "doc_id").agg(F.collect_list(F.struct("slot", "vote")).alias("slots")).select("doc_id", "slots")
+    return texts.mapInArrow(_decide(model.languages, model.floor), "doc_id long, lang_pred string, score double")
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -158,17 +257,22 @@ def language_report(spark, tables_dir: str) -> DataFrame:
     return identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(documents: DataFrame, model: Model, lang: str = "lang", text: str = "text") -> DataFrame:
-    """The rows of ``documents`` whose language can be told; a missing ``lang`` is filled in."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    text_at, lang_at = documents.columns.index(text), documents.columns.index(lang)
+def _with_letters(documents: DataFrame, text: str) -> DataFrame:
+    at = documents.columns.index(text)
 
     def run(batches):
         for batch in batches:
-            found = [shared.value.predict(t.as_py())[0] for t in batch.column(text_at)]
-            field = batch.schema.field(lang_at)
-            filled = [was if was is not None else new for was, new in zip(batch.column(lang_at).to_pylist(), found, strict=True)]
-            whole = batch.set_column(lang_at, field, pa.array(filled, field.type))
-            yield whole.filter(pa.array([new != UNKNOWN for new in found], pa.bool_()))
+            yield batch.filter(pa.array([bool(WORD.search(t.as_py() or "")) for t in batch.column(at)], pa.bool_()))
 
     return documents.mapInArrow(run, documents.schema)
+
+
+def keep_identified(documents: DataFrame, model: Model, lang: str = "lang", text: str = "text") -> DataFrame:
+    """The rows of ``documents`` whose language can be told; a missing ``lang`` is filled in."""
+    labelled = _with_letters(documents.where(F.col(lang).isNotNull()), text)
+    missing = stored(documents.where(F.col(lang).isNull()).withColumn("_row", F.monotonically_increasing_id()), "without_language")
+    if missing.isEmpty():
+        return labelled
+    found = identify(missing, model, "_row", text).where(F.col("lang_pred") != UNKNOWN).withColumnRenamed("doc_id", "_row")
+    filled = missing.drop(lang).join(found, "_row").withColumn(lang, F.col("lang_pred").cast(documents.schema[lang].dataType))
+    return labelled.union(filled.select(documents.columns))
