@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -166,6 +167,41 @@ def test_class_model_beats_word_frequencies(spark, test_data_dir):
     assert [r["n_tokens"] for r in empty] == [1, 1]
 
 
+def test_words_are_classed_by_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "CLUSTERED_WORDS", 30)
+    monkeypatch.setattr(class_lm, "HEAD_WORDS", 60)
+    rng = random.Random(4)  # made-up sentences: things after "the", deeds after "we", all with one ending
+
+    def pick(kind):
+        return f"{kind}{rng.randint(0, 4) if rng.random() < 0.6 else rng.randint(5, 150)}ing"
+
+    docs = [" ".join(f"the {pick('thing')} we {pick('deed')}" for _ in range(20)) for _ in range(300)]
+    docs += ["the thing7ing we deed7ing", "rare1 rare2 rare3 the", None]
+    model, words = class_lm.train(table(spark, docs))
+    rows = {bytes(r["word"]): (r["n"], r["class"]) for r in words.collect()}
+    counted = Counter(w for d in docs for w in class_lm.tokens(d))
+    assert {w: n for w, (n, _) in rows.items()} == counted
+    kinds = [Counter(c for w, (n, c) in rows.items() if w.startswith(kind) and n > 5) for kind in (b"thing", b"deed")]
+    assert not kinds[0].keys() & kinds[1].keys()
+
+    def classes(text):
+        return [rows[w][1] if w in rows else model.item_class[model.items(w)] for w in class_lm.tokens(text)]
+
+    size = class_lm.CLASSES
+    steps, in_class = np.full((size, size), 0.5), np.full(size, 0.5)
+    for own in map(classes, docs):
+        np.add.at(steps, ([own[-1], *own[:-1]], own), 1)
+    for n, c in rows.values():
+        in_class[c] += n + 0.5
+    steps /= steps.sum(axis=1, keepdims=True)
+    tests = [*docs[:3], *docs[-3:], "new1 new2 rare1 the rare3 new3"]
+    found = {r["doc_id"]: r["score"] for r in class_lm.score(table(spark, tests), model, words).collect()}
+    for i, text in enumerate(tests):
+        own = classes(text)
+        inside = [(rows.get(w, (0, 0))[0] + 0.5) / in_class[c] for w, c in zip(class_lm.tokens(text), own, strict=True)]
+        assert found[i] == pytest.approx(np.log10(steps[[own[-1], *own[:-1]], own] * inside).sum())
+
+
 def test_secret_patterns_and_redaction(spark):
     key = hashlib.md5(b"made up").hexdigest()  # credentials in this test are made up
     text = f"ü api_key = '{key[:12]}' and AKIA{'Z' * 12} or {key} but token: short, paſſword=abcdefghij"
