@@ -8,11 +8,10 @@ the whole listing is ever placed in a single task.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visage.functions.names import contains_marker, ends_with_suffix, prefix_label, transcoded_name
+from visage.functions.names import contains_marker, ends_with_suffix, prefix_label
 from visage.operators.ordering import with_group_row_number, with_row_index, with_run_ids
 
 
@@ -71,21 +70,3 @@ def label_ids_by_name(files: DataFrame, n: int = 3) -> DataFrame:
 def label_dictionary(files: DataFrame, n: int = 3) -> DataFrame:
     """``(label_id, label)``: one entry per run of equal labels in file-name order."""
     return label_ids_by_name(files, n)
-
-
-def transcode_files(files: DataFrame, codec, marker: str = ".HEIC", replacement: str = ".jpg") -> DataFrame:
-    """Convert files whose name contains ``marker`` with ``codec(bytes) -> bytes``; each result
-    is named by replacing the marker and replaces any file of that name in the same folder.
-
-    ``files`` holds ``(label, file, content)``; the result has the same columns. Nothing is
-    written here, so the input is never changed.
-    """
-    @F.pandas_udf("binary")
-    def convert(content: pd.Series) -> pd.Series:
-        return content.map(lambda b: None if b is None else codec(bytes(b)))
-
-    converted = filter_needs_transcode(files, marker).select(
-        "label", transcoded_name("file", marker, replacement).alias("file"), convert("content").alias("content")
-    )
-    kept = files.select("label", "file", "content").join(converted.select("label", "file"), ["label", "file"], "left_anti")
-    return kept.unionByName(converted)

@@ -46,9 +46,9 @@ def _nfc_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- single operators -------------------------------------------------------------
 
 
-def validate_samples_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_samples_query(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine table: invalid sample rows with the first reason that applies."""
-    out = job_dir(spark, "validate_samples")
+    out = out or job_dir(spark, "validate_samples")
     return write_table(validate_samples(read_face_samples(spark, tables_dir), DIM), f"{out}/quarantine")
 
 
@@ -153,10 +153,10 @@ def _trimmed_scores(spark: SparkSession, valid: DataFrame, out: str, basis: pca.
     return write_table(scores, f"{out}/scores")
 
 
-def compare_closest_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_closest_faces(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The two people whose mean faces are closest in trimmed PCA space, then their two
     closest faces (searched only between those two people)."""
-    out = job_dir(spark, "compare_closest_faces")
+    out = out or job_dir(spark, "compare_closest_faces")
     basis, valid = _fit_and_quarantine(spark, tables_dir, DISTANCE_K, out)
     scores = _trimmed_scores(spark, valid, out, basis)
     return write_table(closest_faces(scores, DISTANCE_K - DISTANCE_DROP), f"{out}/result")
@@ -181,9 +181,9 @@ def closest_faces(scores: DataFrame, d: int) -> DataFrame:
     )
 
 
-def class_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def class_summary_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per person: face count, centroid and radius in trimmed PCA space."""
-    out = job_dir(spark, "class_summary_job")
+    out = out or job_dir(spark, "class_summary_job")
     basis, valid = _fit_and_quarantine(spark, tables_dir, DISTANCE_K, out)
     scores = _trimmed_scores(spark, valid, out, basis)
     d = DISTANCE_K - DISTANCE_DROP
@@ -193,23 +193,23 @@ def class_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(summary, f"{out}/classes")
 
 
-def nearest_cross_class_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def nearest_cross_class_samples(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The globally closest two faces filed under different people, in trimmed PCA space;
     a check for mislabelled or repeated faces."""
-    out = job_dir(spark, "nearest_cross_class_samples")
+    out = out or job_dir(spark, "nearest_cross_class_samples")
     valid = valid_samples(_nfc_samples(spark, tables_dir), DIM)
     scores = _trimmed_scores(spark, valid, out)
     return cls.nearest_cross_class_samples(scores, d=DISTANCE_K - DISTANCE_DROP)
 
 
-def recognize_held_out_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recognize_held_out_faces(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Name the person on each held-out face by the nearest mean of the training faces.
 
     Components, means and radii come from training faces alone. ``known`` tells whether the
     face lies within the radius of the person it is taken for. The share named correctly is
     written per person and overall (label null), beside the predictions.
     """
-    out = job_dir(spark, "recognize_held_out_faces")
+    out = out or job_dir(spark, "recognize_held_out_faces")
     marked = mark_samples(read_face_samples(spark, tables_dir), out)
     write_table(validate_samples(marked, DIM), f"{out}/quarantine")
     valid = valid_samples(marked, DIM)
@@ -227,9 +227,9 @@ def recognize_held_out_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
-def similar_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
+def similar_faces(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """For every valid face the five other faces closest to it in trimmed PCA space."""
-    out = job_dir(spark, "similar_faces")
+    out = out or job_dir(spark, "similar_faces")
     samples = read_face_samples(spark, tables_dir)
     basis = pca.fit_basis(samples, DISTANCE_K, quarantine=f"{out}/quarantine")
     scores = _trimmed_scores(spark, valid_samples(samples, DIM), out, basis)
@@ -246,9 +246,9 @@ def component_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basis.select("component", "eigenvalue", reshape_expr("vector", 30, 30).alias("rows"))
 
 
-def pca_gallery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pca_gallery_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The mean face and the first 60 components as 30 x 30 gray panels."""
-    out = job_dir(spark, "pca_gallery_job")
+    out = out or job_dir(spark, "pca_gallery_job")
     basis, _ = _fit_and_quarantine(spark, tables_dir, GALLERY_K, out)
     return write_table(pca.component_gallery(basis.to_frame(spark), 30, 30), f"{out}/gallery")
 

@@ -45,10 +45,10 @@ def label_run_ids_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.label_run_ids(read_flat_files(spark, tables_dir), ("modified", "file_id"), PREFIX)
 
 
-def flat_folder_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flat_folder_training_set(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Gray images with prefix labels and run-based label ids in file-name order, plus a
     report of files without an image, the label dictionary and the count per image size."""
-    out = job_dir(spark, "flat_folder_training_set")
+    out = out or job_dir(spark, "flat_folder_training_set")
     files = read_flat_files(spark, tables_dir)
     write_table(files.where(F.col("image").isNull()).select("file_id", "file"), f"{out}/no_image")
     with_image = files.where(F.col("image").isNotNull())

@@ -48,6 +48,17 @@ PHOTO_BOXES = T.StructType(
     ]
 )
 
+BOX = T.StructType([T.StructField(side, T.IntegerType()) for side in "xywh"])
+
+PHOTO_FILES = T.StructType(
+    [
+        T.StructField("photo_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("boxes", T.ArrayType(BOX)),
+    ]
+)
+
 FLAT_FILES = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -64,6 +75,7 @@ TABLES = {
     "face_samples": FACE_SAMPLES,
     "photo_images": PHOTO_IMAGES,
     "photo_boxes": PHOTO_BOXES,
+    "photo_files": PHOTO_FILES,
     "flat_files": FLAT_FILES,
     "matrix_lines": LINES,
     "label_lines": LINES,

@@ -26,5 +26,9 @@ def read_photo_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "photo_boxes")
 
 
+def read_photo_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "photo_files")
+
+
 def read_flat_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flat_files")
