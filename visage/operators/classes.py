@@ -98,16 +98,14 @@ def closest_class_pair(classes: DataFrame, d: int, label: str = "label", centroi
     return best.select("label_a", "label_b", "distance")
 
 
-def closest_sample_pair(samples: DataFrame, label_a: str, label_b: str, d: int, vector: str = "pixels", label: str = "label", key: str = "sample_id", file: str = "file", project: str = "first") -> DataFrame:
+def closest_sample_pair(samples: DataFrame, label_a: str, label_b: str, d: int, vector: str = "pixels", label: str = "label", key: str = "sample_id", file: str = "file") -> DataFrame:
     """One row ``(sample_a, sample_b, file_a, file_b, distance)``: the closest samples with
     ``sample_a`` in ``label_a`` and ``sample_b`` in ``label_b``, ties to the smaller ids.
-
-    ``project`` picks the search's sort key (see :func:`visage.operators.pairs.sort_key`):
-    ``"first"`` suits PCA scores, ``"sum"`` (overall brightness) raw pixels."""
+    """
     rows = samples.select(key, label, file, require_valid_vector(vector, d, key).alias("_v"))
     side_a = rows.where(F.col(label) == F.lit(label_a))
     side_b = rows.where(F.col(label) == F.lit(label_b))
-    best = nearest_pair(side_a, side_b, d=d, id_col=key, label_col=label, vec_col="_v", project=project)
+    best = nearest_pair(side_a, side_b, d=d, id_col=key, label_col=label, vec_col="_v")
     files_a = side_a.select(F.col(key).alias("id_a"), F.col(file).alias("file_a"))
     files_b = side_b.select(F.col(key).alias("id_b"), F.col(file).alias("file_b"))
     return (

@@ -14,7 +14,8 @@ from visage.functions.names import nfc
 from visage.functions.vectors import reshape_vector as reshape_expr
 from visage.operators import classes as cls
 from visage.operators import pca
-from visage.operators.pairs import nearest_neighbours
+from visage.operators.groups import connected_components
+from visage.operators.pairs import links_within, nearest_neighbours
 from visage.operators.validate import DIM, valid_samples, validate_samples
 from visage.plans.split import mark_samples
 from visage.session import job_dir
@@ -28,6 +29,8 @@ DISTANCE_DROP = 3
 GALLERY_K = 60
 # Slack when a face's distance is compared with a person's radius.
 KNOWN_SLACK = 0.001
+# Faces this close, about one gray level per value, are copies of one picture.
+COPY_DISTANCE = 30.0
 # Faces returned by the search for similar ones.
 SIMILAR = 5
 # The class whose rows the single-class queries select.
@@ -91,7 +94,7 @@ def closest_sample_pair_query(spark: SparkSession, tables_dir: str) -> DataFrame
     pair = cls.closest_class_pair(cls.class_centroids(samples), d=DIM).collect()
     if not pair:
         return spark.createDataFrame([], "sample_a bigint, sample_b bigint, file_a string, file_b string, distance double")
-    return cls.closest_sample_pair(samples, pair[0]["label_a"], pair[0]["label_b"], d=DIM, project="sum")
+    return cls.closest_sample_pair(samples, pair[0]["label_a"], pair[0]["label_b"], d=DIM)
 
 
 def cross_class_distances_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,6 +243,33 @@ def similar_faces(spark: SparkSession, tables_dir: str, out: str | None = None)
     )
 
 
+def repeated_faces(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Pictures that are stored more than once, also with slight changes.
+
+    Faces at most ``COPY_DISTANCE`` apart are copies, and so are copies of copies. One row per face
+    that has one, with its group's size, number of people and whether the split into training and
+    test faces separates it. Groups filed under several people are listed in ``mixed_groups``.
+    """
+    out = out or job_dir(spark, "repeated_faces")
+    samples = read_face_samples(spark, tables_dir)
+    write_table(validate_samples(samples, DIM), f"{out}/quarantine")
+    print_of = F.struct(F.xxhash64("pixels"), F.hash("pixels"))
+    valid = valid_samples(samples, DIM).select("sample_id", "label", print_of.alias("print"), "pixels")
+    # equal vectors are compared once
+    distinct = write_table(valid.groupBy("print").agg(F.min("sample_id").alias("first"), F.any_value("pixels").alias("pixels")), f"{out}/distinct")
+    links = links_within(distinct, COPY_DISTANCE, d=DIM, id_col="first")
+    found = connected_components(links).withColumnRenamed("node", "first")
+    groups = distinct.select("print", "first").join(found, "first", "left").select("print", F.coalesce("component", "first").alias("group_id"))
+    marks = mark_samples(samples.select("sample_id", "label"), out).select("sample_id", "split")
+    rows = valid.select("sample_id", nfc("label").alias("label"), "print").join(groups, "print").join(marks, "sample_id", "left")
+    members = write_table(rows.drop("print"), f"{out}/members")
+    leaks = F.coalesce(F.bool_or(F.col("split") == "test") & F.bool_or(F.col("split") == "train"), F.lit(False))
+    summary = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("n_labels"), leaks.alias("leaks"))
+    copies = write_table(summary.where("n > 1"), f"{out}/groups")
+    write_table(copies.where("n_labels > 1"), f"{out}/mixed_groups")
+    return write_table(members.select("sample_id", "group_id").join(copies, "group_id").select("sample_id", *copies.columns), f"{out}/copies")
+
+
 def component_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mean face (component 0) and the first 60 components, each as 30 rows of 30 values."""
     basis = pca.pca_fit(_valid(spark, tables_dir), k=GALLERY_K)
