@@ -14,19 +14,19 @@ or the length of its n-grams), and is added per text in the end.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visage.llm.common import most_frequent, read, stored
+from visage.llm.common import broadcast_if_small, most_frequent, read, stored
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
 HEAD_WORDS = 100_000  # words whose counts are sent to every task
 COUNTER_ENTRIES = 400_000  # distinct words or n-grams a task holds before it passes their counts on
@@ -230,19 +230,20 @@ def identify(documents: DataFrame, model: Model, doc_id: str = "doc_id", text: s
         return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = documents.sparkSession.sparkContext.broadcast((model.head, model.head_logs))
     parts = stored(rows.mapInArrow(_split_votes(shared), PARTS), "language_parts")
-    rare = parts.where("word is not null").select("row", "doc_id", "word", "times")
+    rare = parts.where("word is not null").select("row", "word", "times")
 
     unseen = stored(rare.select("word").distinct().join(model.words, "word", "left_anti"), "unseen_words")
     longest = stored(_backoff(unseen, model, GRAM_LENGTHS[:1]), "unseen_word_votes")
     shorter = _backoff(unseen.join(longest, "word", "left_anti"), model, GRAM_LENGTHS[1:])
     seen = model.words.select("word", _slots(model, F.col("by_lang"), F.lit(0)).alias("slots"))
-    votes = rare.join(seen.union(longest).union(shorter), "word").select("row", "doc_id", "times", F.inline("slots"))
+    votes = rare.join(seen.union(longest).union(shorter), "word").select("row", "times", F.inline("slots"))
 
-    whole = parts.where("word is null").select("row", "doc_id", F.posexplode_outer("votes").alias("slot", "vote"))
-    whole = whole.union(votes.select("row", "doc_id", "slot", F.col("times") * F.col("vote")))
-    sums = whole.groupBy("row", "doc_id", "slot").agg(F.sum("vote").alias("vote"))
-    texts = sums.groupBy("row", "doc_id").agg(F.collect_list(F.struct("slot", "vote")).alias("slots")).select("doc_id", "slots")
-    return texts.mapInArrow(_decide(model.languages, model.floor), "doc_id long, lang_pred string, score double")
+    # ids stay with the texts: what is shuffled per word names only the row
+    whole = parts.where("word is null")
+    each = whole.select("row", F.posexplode_outer("votes").alias("slot", "vote")).union(votes.select("row", "slot", F.col("times") * F.col("vote")))
+    sums = each.groupBy("row", "slot").agg(F.sum("vote").alias("vote"))
+    texts = sums.groupBy("row").agg(F.collect_list(F.struct("slot", "vote")).alias("slots"))
+    return whole.select("row", "doc_id").join(texts, "row").select("doc_id", "slots").mapInArrow(_decide(model.languages, model.floor), "doc_id long, lang_pred string, score double")
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -268,11 +269,14 @@ def _with_letters(documents: DataFrame, text: str) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: Model, lang: str = "lang", text: str = "text") -> DataFrame:
-    """The rows of ``documents`` whose language can be told; a missing ``lang`` is filled in."""
-    labelled = _with_letters(documents.where(F.col(lang).isNotNull()), text)
-    missing = stored(documents.where(F.col(lang).isNull()).withColumn("_row", F.monotonically_increasing_id()), "without_language")
-    if missing.isEmpty():
-        return labelled
-    found = identify(missing, model, "_row", text).where(F.col("lang_pred") != UNKNOWN).withColumnRenamed("doc_id", "_row")
-    filled = missing.drop(lang).join(found, "_row").withColumn(lang, F.col("lang_pred").cast(documents.schema[lang].dataType))
-    return labelled.union(filled.select(documents.columns))
+    """The rows of ``documents`` whose language can be told, with that language in ``lang``.
+
+    Every text is judged; null texts and those without letters go. If the model knows no
+    language, because no row had one to learn from, texts with letters stay as they are.
+    """
+    if not model.languages:
+        return _with_letters(documents, text)
+    keyed = documents.withColumn("_text", F.xxhash64(text))  # equal texts have equal answers
+    found = identify(keyed, model, "_text", text).where(F.col("lang_pred") != UNKNOWN).select(F.col("doc_id").alias("_text"), "lang_pred").distinct()
+    told = keyed.join(broadcast_if_small(stored(found, "told_languages")), "_text")
+    return told.withColumn(lang, F.col("lang_pred").cast(documents.schema[lang].dataType)).select(documents.columns)

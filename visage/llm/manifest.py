@@ -114,6 +114,7 @@ def manifest(docs: DataFrame, *carried: str) -> DataFrame:
         F.col("doc_id").alias("id"),
         document_hash().alias("hash"),
     )
-    ranked = with_group_row_number(leaves, ["part"], ["id", "hash"], "rank")
+    # stored, as ordering them reads them twice
+    ranked = with_group_row_number(stored(leaves, "manifest_leaves"), ["part"], ["id", "hash"], "rank")
     proofs = _proofs(ranked.select("part", (F.col("rank") - 1).alias("rank"), "hash", "item"), True)
     return proofs.select("item.*", F.col("hash").alias("leaf"), "subroot", "root", "path")
