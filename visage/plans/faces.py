@@ -7,6 +7,8 @@ quarantine the others into a table of their own.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from visage.operators import classes as cls
 from visage.operators import pca
 from visage.operators.groups import connected_components
 from visage.operators.pairs import links_within, nearest_neighbours
+from visage.operators.selection import named_right
 from visage.operators.validate import DIM, valid_samples, validate_samples
 from visage.plans.split import mark_samples
 from visage.session import job_dir
@@ -230,6 +233,27 @@ def recognize_held_out_faces(spark: SparkSession, tables_dir: str, out: str | No
     return result
 
 
+def choose_components(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Which components recognize people best: for each choice of up to three leading ones to drop
+    and of the last one to keep, how many held-out faces the nearest mean of the training faces
+    names correctly. The best choice is written as ``best`` under ``out``."""
+    out = out or job_dir(spark, "choose_components")
+    marked = mark_samples(read_face_samples(spark, tables_dir), out)
+    write_table(validate_samples(marked, DIM), f"{out}/quarantine")
+    valid = valid_samples(marked, DIM)
+    train = valid.where("split = 'train'")
+    basis = pca.fit_basis(train, DISTANCE_K)
+    scores = write_table(pca.pca_project(valid, basis, keep=["sample_id", "label", "split"]), f"{out}/scores")
+    people = write_table(cls.class_centroids(scores.where("split = 'train'"), vector="z", d=DISTANCE_K), f"{out}/people")
+    found = named_right(scores.where("split = 'test'"), people, DISTANCE_K, DISTANCE_DROP)
+    spread = train.select(Summarizer.variance(array_to_vector("pixels")).alias("v")).first()["v"]
+    sums = F.array(*[F.lit(float(v)) for v in [0.0, *basis.eigenvalues.cumsum()]])
+    share = (F.get(sums, F.col("last")) - F.get(sums, F.col("first") - 1)) / F.lit(float(spread.toArray().sum()))
+    result = write_table(found.withColumn("variance_share", share), f"{out}/choices")
+    write_table(result.orderBy(F.desc("named_right"), "last", F.desc("first")).limit(1), f"{out}/best")
+    return result
+
+
 def similar_faces(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """For every valid face the five other faces closest to it in trimmed PCA space."""
     out = out or job_dir(spark, "similar_faces")
