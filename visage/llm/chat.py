@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 PARTS = "array<struct<type: string, text: string, ref: string, size: double>>"
 START, TEXT, END = "<|start|>", "<|text|>", "<|end|>"
 # Control strings of this template and of other common ones begin like this: the character
-# in front gets a backslash behind it.
-CONTROL = r"<(?=\||/?s>)|\[(?=/?INST\])"
+# in front gets a backslash behind it. So does one at the end of a text, where the next part
+# could complete the string.
+CONTROL = r"<(?=\||/?s>|/?s?\z)|\[(?=/?INST\]|/?(?:I|IN|INS|INST)?\z)"
 LOSS_ROLE = "assistant"
 
 
@@ -33,7 +34,7 @@ def escape(text: Column) -> Column:
 
 def unescape(text: Column) -> Column:
     """The text that ``escape`` was given."""
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return F.regexp_replace(text, r"(?s)\\(.?)", "$1")
 
 
 def _attached(name: str, tokens_per_unit: float) -> Callable[[Column], tuple[Column, Column]]:
