@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from visage.functions.vectors import reshape_vector
 from visage.operators import catalog, images
 from visage.sources.files import read_photo_tree
 
@@ -131,3 +132,37 @@ def test_gray_photos_reach_the_detector(spark):
 
     faces = detect_and_extract(photos, factory).collect()
     assert {r["photo_id"] for r in faces} == {1, 2, 3}
+
+
+def test_image_operators_against_numpy(spark):
+    rng = np.random.default_rng(5)
+    pictures = [rng.integers(0, 256, shape, np.uint8) for shape in ((40, 25, 3), (30, 30, 1), (7, 90, 4))]
+    rows = [(i, ("", *p.shape, 0, p.tobytes())) for i, p in enumerate(pictures)] + [(9, None)]
+    schema = "file_id long, image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
+    frame = spark.createDataFrame(rows, schema)
+    small = {r["file_id"]: r["pixels"] for r in images.resize(frame).collect()}
+    flat = {r["file_id"]: r["vector"] for r in images.flatten_pixels(frame).collect()}
+    assert set(small) == set(flat) == {0, 1, 2}
+    for i, p in enumerate(pictures):
+        whole = p.astype(int)
+        gray = whole[:, :, 0] if p.shape[2] == 1 else (299 * whole[:, :, 2] + 587 * whole[:, :, 1] + 114 * whole[:, :, 0] + 500) // 1000
+        height, width = gray.shape
+        for at in range(0, 900, 37):
+            y, x = (min(max((place + 0.5) * size / 30 - 0.5, 0), size - 1) for place, size in ((at // 30, height), (at % 30, width)))
+            top, left = int(y), int(x)
+            corners = [gray[min(top + dy, height - 1), min(left + dx, width - 1)] for dy in (0, 1) for dx in (0, 1)]
+            weights = [(1 - y + top) * (1 - x + left), (1 - y + top) * (x - left), (y - top) * (1 - x + left), (y - top) * (x - left)]
+            assert abs(small[i][at] - np.dot(corners, weights)) <= 0.5 + 1e-9
+        assert flat[i] == p.reshape(-1).astype(float).tolist()
+    short = spark.createDataFrame([(1, ("", 2, 2, 3, 0, b"short"))], schema)
+    with pytest.raises(Exception, match="5 bytes"):
+        images.to_gray(short, key="file_id").collect()
+
+
+def test_reshape_vector_against_numpy(spark):
+    vector = np.arange(12.0)
+    frame = spark.createDataFrame([(1, vector.tolist()), (2, None)], "id long, v array<double>")
+    found = dict(frame.select("id", reshape_vector("v", 3, 4)).collect())
+    assert found == {1: vector.reshape(3, 4).tolist(), 2: None}
+    with pytest.raises(Exception, match="12"):
+        frame.select(reshape_vector("v", 3, 5)).collect()

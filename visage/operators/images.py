@@ -142,6 +142,12 @@ def decodable(image: str = "image"):
     )
 
 
+def require_whole_image(image: str = "image"):
+    """``image`` itself, or a run-time error where its data is missing or has the wrong length."""
+    message = F.concat(F.lit("an image has "), F.coalesce(F.length(F.col(image)["data"]).cast("string"), F.lit("no")), F.lit(" bytes, not those of its size"))
+    return F.when(F.coalesce(decodable(image), F.lit(False)), F.col(image)).otherwise(F.raise_error(message))
+
+
 # -- DataFrame operators ----------------------------------------------------------------
 
 
@@ -159,7 +165,8 @@ def decode_images(photos: DataFrame, key: str = "photo_id") -> DataFrame:
 
 
 def _per_image(df: DataFrame, keep, fn, out_fields) -> DataFrame:
-    """Apply ``fn(img) -> tuple of values`` to each decodable image, keeping ``keep`` columns."""
+    """Apply ``fn(img) -> tuple of values`` to each image that is not null, keeping ``keep`` columns.
+    An image whose bytes do not fit its size fails the job."""
     keep = list(keep)
     kinds = [f.dataType for f in out_fields]
 
@@ -182,7 +189,7 @@ def _per_image(df: DataFrame, keep, fn, out_fields) -> DataFrame:
 
     schema = T.StructType([df.schema[c] for c in keep] + list(out_fields))
     bound_arrow_batches(df.sparkSession)
-    source = df.where(decodable()).select(*keep, "image")
+    source = df.where(F.col("image").isNotNull()).select(*keep, require_whole_image().alias("image"))
     return source.mapInArrow(run, schema)
 
 
