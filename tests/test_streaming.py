@@ -3,16 +3,21 @@
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
 from visage import schemas
 from visage.functions.names import nfc
 from visage.operators import classes, images
-from visage.operators.validate import valid_samples
+from visage.operators.pca import PcaBasis
+from visage.operators.validate import valid_samples, validate_samples
+from visage.plans.faces import class_summary_job
 from visage.sources.tables import read_face_samples, read_photo_boxes, read_photo_images
-from visage.streaming.class_means import class_means, start_class_means
+from visage.streaming import class_means as class_means_module
+from visage.streaming.class_means import class_means, quarantined, start_class_means
 from visage.streaming.ingest import ingested_samples, start_ingest
+from visage.streaming.naming import named_faces, start_naming
 
 
 def _stage(df, time_col, path, slices=6):
@@ -57,48 +62,52 @@ def test_stream_ingest_equals_batch_ingest(spark, test_data_dir):
     assert got.groupBy("photo_id", "x", "y", "w", "h").count().where(F.col("count") > 1).count() == 0
 
 
-def test_compacted_class_table_equals_the_batch_answer(spark, test_data_dir):
+def test_sums_passed_on_early_equal_the_batch_answer(spark, test_data_dir, monkeypatch):
+    monkeypatch.setattr(class_means_module, "PEOPLE_HELD", 2)
     tables = f"{test_data_dir}/odd"
     work = tempfile.mkdtemp(prefix="visage-stream-")
     samples = read_face_samples(spark, tables)
-    n_files = _stage(samples, "ingested_at", f"{work}/in", slices=7)
+    _stage(samples, "ingested_at", f"{work}/in", slices=7)
     stream = spark.readStream.schema(schemas.FACE_SAMPLES).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
-    first = start_class_means(stream, f"{work}/classes", f"{work}/ckpt", available_now=False, compact_every=2)
+    first = start_class_means(stream, f"{work}/classes", f"{work}/ckpt", available_now=False)
     while first.lastProgress is None or first.lastProgress["batchId"] < 2:
         first.awaitTermination(0.5)
     first.stop()
     again = spark.readStream.schema(schemas.FACE_SAMPLES).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
-    start_class_means(again, f"{work}/classes", f"{work}/ckpt", compact_every=2).awaitTermination()
-    snapshots = sorted(int(f.split("=")[1]) for f in os.listdir(f"{work}/classes/classes") if f.startswith("upto="))
-    assert snapshots == list(range(1, n_files, 2))
+    start_class_means(again, f"{work}/classes", f"{work}/ckpt").awaitTermination()
     got = [tuple(r) for r in class_means(spark, f"{work}/classes").collect()]
     expected = classes.class_centroids(valid_samples(samples.withColumn("label", nfc("label")))).collect()
     ok, message = same_rows(got, [tuple(r) for r in expected])
     assert ok, message
+    invalid = {tuple(r) for r in quarantined(spark, f"{work}/classes").collect()}
+    assert invalid == {tuple(r) for r in validate_samples(samples).collect()}
 
 
-def test_a_replayed_batch_is_read_once(spark):
-    from visage.streaming.batches import read_batches, write_batch
-
-    work = tempfile.mkdtemp(prefix="visage-batches-")
-    first = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
-    write_batch(first, work, "batch_id", 0)
-    write_batch(first, work, "batch_id", 0)  # the same batch run again after a restart
-    write_batch(spark.createDataFrame([(3, "c")], "id bigint, v string"), work, "batch_id", 1)
-    write_batch(spark.createDataFrame([], "id bigint, v string"), work, "batch_id", 2)
-    got = sorted(tuple(r) for r in read_batches(spark, work, "batch_id", "id bigint, v string").collect())
-    assert got == [(1, "a", 0), (2, "b", 0), (3, "c", 1)]
-    assert read_batches(spark, work + "/none", "batch_id", "id bigint, v string").count() == 0
-
+def test_ingest_and_names_survive_a_restart(spark, test_data_dir):
+    tables = f"{test_data_dir}/sf0.01"
+    work = tempfile.mkdtemp(prefix="visage-stream-")
+    boxes, photos = read_photo_boxes(spark, tables), read_photo_images(spark, tables)
+    _stage(boxes.unionByName(boxes), "detected_at", f"{work}/in")  # every box comes again
+    people = class_summary_job(spark, tables, f"{work}/known")
+    basis = PcaBasis.from_frame(spark.read.parquet(f"{work}/known/basis")).drop_leading(3)
 
-def test_an_attempt_cut_short_is_not_read(spark, tmp_path):
-    from visage.streaming.batches import read_batches, write_batch
+    def run(available_now):
+        arriving = spark.readStream.schema(schemas.PHOTO_BOXES).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+        return start_naming(arriving, photos, basis, people, f"{work}/named", f"{work}/ckpt", available_now=available_now)
 
-    table = str(tmp_path / "sums")
-    assert read_batches(spark, table, "batch", "id bigint").count() == 0
-    # what a stopped run leaves behind: some part files, and no entry in the finished list
-    spark.range(5).write.parquet(f"{table}/batch=0/attempt=0000")
-    assert read_batches(spark, table, "batch", "id bigint").count() == 0
-    write_batch(spark.range(10), table, "batch", 0)
-    write_batch(spark.range(10), table, "batch", 0)
-    assert sorted(r["id"] for r in read_batches(spark, table, "batch", "id bigint").collect()) == list(range(10))
+    first = run(False)
+    while first.lastProgress is None or first.lastProgress["batchId"] < 1:
+        first.awaitTermination(0.5)
+    first.stop()
+    run(True).awaitTermination()
+    got = {tuple(r[c] for c in ("photo_id", "x", "y", "w", "h")): r for r in named_faces(spark, f"{work}/named").collect()}
+    samples = images.extract_samples(photos, boxes).collect()
+    assert len(got) == named_faces(spark, f"{work}/named").count() == len(samples) > 0
+    known = people.orderBy("label").collect()
+    means = np.array([p["centroid"] for p in known])
+    for s in samples:
+        far = np.linalg.norm(means - basis.components @ (np.array(s["features"]) - basis.mean), axis=1)
+        row, best = got[tuple(s[c] for c in ("photo_id", "x", "y", "w", "h"))], int(far.argmin())
+        assert row["predicted_label"] == known[best]["label"]
+        assert abs(row["distance"] - far[best]) <= 1e-6 * far[best]
+        assert row["known"] == (far[best] <= known[best]["radius"] + 0.001)

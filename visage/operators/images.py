@@ -231,8 +231,11 @@ def filter_min_size(boxes: DataFrame, w: int = MIN_FACE, h: int = MIN_FACE) -> D
 
 def _with_boxes(boxes: DataFrame, photos: DataFrame) -> DataFrame:
     """Each photo that has boxes once, with all of them in the list ``boxes``; the box side
-    is broadcast when it is small."""
+    is broadcast when it is small. A stream can't be grouped without waiting for late boxes, so
+    there each box comes with its photo, and Spark broadcasts a micro-batch by its size."""
     columns = [c for c in boxes.columns if c != "photo_id"]
+    if boxes.isStreaming:
+        return boxes.select("photo_id", F.array(F.struct(*columns)).alias("boxes")).join(photos, "photo_id")
     listed = boxes.groupBy("photo_id").agg(F.collect_list(F.struct(*columns)).alias("boxes"))
     return photos.join(F.broadcast(listed) if boxes.count() <= BROADCAST_BOXES else listed, "photo_id")
 

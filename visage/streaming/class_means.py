@@ -1,17 +1,16 @@
 """Each person's face count and mean face, kept current while samples stream in.
 
-Every micro-batch is folded into per-label partial sums (count and element-wise sum),
-written under the batch's id (see :mod:`visage.streaming.batches`): a replayed batch
-writes a new attempt and readers keep one per batch, so a restart neither loses nor
-double-counts rows, whatever the arrival order; late rows simply land in a later batch. Every ``compact_every`` batches the class table is compacted: the
-previous snapshot plus the partials since then are summed into a new snapshot named by
-the batch id, so reading the table costs one snapshot and a few partials however long
-the stream has run. A replayed compaction rebuilds its snapshot from the one before it.
-The state is these tables plus the stream's checkpoint of which input has been read.
+Every task folds its share of a micro-batch into one row per person (count and element-wise
+sum), which Spark's Parquet file sink appends to the class table. The sink counts each
+micro-batch once, so a restart neither loses nor double-counts rows, and late rows simply add to
+a later batch. Reading the table sums those rows: at most one per person, task and batch, and
+never more than there were samples. Rows with an invalid vector are listed beside the sums.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -20,97 +19,74 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visage.functions.names import nfc
 from visage.functions.vectors import element_mean
-from visage.operators.validate import DIM, split_valid
-from visage.streaming.batches import read_batches, write_batch
-
-
-# Batches between two snapshots of the class table.
-COMPACT_EVERY = 16
-SUMS_SCHEMA = "label string, n bigint, total array<double>"
-QUARANTINE_SCHEMA = "sample_id bigint, reason string, n_values int"
-
-
-def _sum_by_label(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("label").agg(
-        F.sum("n").alias("n"),
-        vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("total"),
-    )
-
-
-def _partials(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batches(spark, f"{table_dir}/partials", "batch_id", SUMS_SCHEMA)
-
-
-def _snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batches(spark, f"{table_dir}/classes", "upto", SUMS_SCHEMA)
-
-
-def _latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None):
-    """``(upto, rows)`` of the newest snapshot (older than batch ``before`` if given), or
-    ``(-1, None)`` when there is none."""
-    snaps = _snapshots(spark, table_dir)
-    if before is not None:
-        snaps = snaps.where(F.col("upto") < before)
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return -1, None
-    return int(upto), snaps.where(F.col("upto") == upto).select("label", "n", "total")
-
-
-def _sums_since(spark: SparkSession, table_dir: str, upto: int, snapshot, last: int | None = None) -> DataFrame:
-    partials = _partials(spark, table_dir).where(F.col("batch_id") > upto)
-    if last is not None:
-        partials = partials.where(F.col("batch_id") <= last)
-    parts = partials.select("label", "n", "total")
-    return _sum_by_label(parts if snapshot is None else snapshot.unionByName(parts))
-
-
-def compact(spark: SparkSession, table_dir: str, batch_id: int) -> None:
-    """Write the class sums over batches ``0..batch_id`` as the snapshot ``upto=batch_id``."""
-    upto, snapshot = _latest_snapshot(spark, table_dir, before=batch_id)
-    sums = _sums_since(spark, table_dir, upto, snapshot, last=batch_id)
-    write_batch(sums, f"{table_dir}/classes", "upto", batch_id)
-
-
-def _fold_batch(table_dir: str, d: int, compact_every: int = COMPACT_EVERY):
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        # both outputs read the batch once; a lost cached block is recomputed from the
-        # batch's own input files
-        rows = batch.select("sample_id", nfc("label").alias("label"), "pixels").persist()
-        try:
-            valid, quarantine = split_valid(rows, d)
-            write_batch(quarantine, f"{table_dir}/quarantine", "batch_id", batch_id)
-            partial = valid.groupBy("label").agg(
-                F.count(F.lit(1)).alias("n"),
-                vector_to_array(Summarizer.sum(array_to_vector("pixels"))).alias("total"),
-            )
-            write_batch(partial, f"{table_dir}/partials", "batch_id", batch_id)
-        finally:
-            rows.unpersist()
-        if (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, table_dir, batch_id)
-
-    return fold
+from visage.operators.arrow import list_to_matrix, vector_problems
+from visage.operators.validate import DIM
+from visage.session import keep_sums_in_memory
+from visage.streaming.ingest import append_stream
+
+# People whose sums a task holds before it passes them on (30 MB at 900 values).
+PEOPLE_HELD = 4096
+FOLDED_SCHEMA = "label string, n bigint, total array<double>, sample_id bigint, reason string, n_values int"
+SUMS, INVALID = "sums", "invalid"
+
+
+def _fold(d: int):
+    """Batches of ``sample_id, label, pixels`` to sums per label and one row per invalid vector."""
+    types = [pa.string(), pa.int64(), pa.list_(pa.float64()), pa.int64(), pa.string(), pa.int32()]
+    names = ["label", "n", "total", "sample_id", "reason", "n_values"]
+
+    def rows(**columns):
+        count = len(next(iter(columns.values())))
+        return pa.record_batch([pa.array(columns.get(n, [None] * count), t) for n, t in zip(names, types, strict=True)], names)
+
+    def passed_on(sums):
+        return rows(label=list(sums), n=[n for n, _ in sums.values()], total=[total for _, total in sums.values()])
+
+    def run(batches):
+        sums = {}
+        for batch in batches:
+            ids, labels, vectors = batch.columns
+            reasons, lengths = vector_problems(vectors, d)
+            bad = np.nonzero(np.not_equal(reasons, None))[0]
+            if len(bad):
+                n_values = [None if n < 0 else int(n) for n in lengths[bad]]
+                yield rows(sample_id=ids.take(pa.array(bad)).to_pylist(), reason=list(reasons[bad]), n_values=n_values)
+            good = pa.array(np.nonzero(np.equal(reasons, None))[0])
+            x = list_to_matrix(vectors.take(good), d)
+            coded = labels.take(good).dictionary_encode(null_encoding="encode")
+            codes = coded.indices.to_numpy(zero_copy_only=False)
+            for code, label in enumerate(coded.dictionary.to_pylist()):
+                mine = x[codes == code]
+                n, total = sums.get(label, (0, 0.0))
+                sums[label] = n + len(mine), total + mine.sum(axis=0)
+                if len(sums) == PEOPLE_HELD:
+                    yield passed_on(sums)
+                    sums = {}
+        if sums:
+            yield passed_on(sums)
+
+    return run
+
+
+def start_class_means(samples: DataFrame, table_dir: str, checkpoint_dir: str, d: int = DIM, available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
+    """Start folding a stream of face samples into the class table at ``table_dir``."""
+    folded = samples.select("sample_id", nfc("label").alias("label"), "pixels").mapInArrow(_fold(d), FOLDED_SCHEMA)
+    kind = F.when(F.col("reason").isNull(), SUMS).otherwise(INVALID)
+    return append_stream(folded.withColumn("kind", kind), table_dir, checkpoint_dir, available_now, query_name, ["kind"])
 
 
-def start_class_means(samples: DataFrame, table_dir: str, checkpoint_dir: str, d: int = DIM, available_now: bool = True, query_name: str | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Start folding a stream of face samples into the class table at ``table_dir``."""
-    fold = _fold_batch(table_dir, d, compact_every)
-    writer = samples.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def _rows(spark: SparkSession, table_dir: str, kind: str) -> DataFrame:
+    return spark.read.schema(f"{FOLDED_SCHEMA}, kind string").parquet(table_dir).where(F.col("kind") == kind)
 
 
 def class_means(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``(label, n, mean)``: the newest snapshot plus the partials written since."""
-    upto, snapshot = _latest_snapshot(spark, table_dir)
-    summed = _sums_since(spark, table_dir, upto, snapshot)
-    return summed.where(F.col("n") > 0).select("label", "n", element_mean("total", "n").alias("mean"))
+    """``(label, n, mean)`` over all samples streamed so far."""
+    keep_sums_in_memory(spark)
+    total = vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("total")
+    summed = _rows(spark, table_dir, SUMS).groupBy("label").agg(F.sum("n").alias("n"), total)
+    return summed.select("label", "n", element_mean("total", "n").alias("mean"))
 
 
 def quarantined(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``(sample_id, reason, n_values, batch_id)`` of the streamed rows left out."""
-    return read_batches(spark, f"{table_dir}/quarantine", "batch_id", QUARANTINE_SCHEMA)
+    """``(sample_id, reason, n_values)`` of the streamed rows left out."""
+    return _rows(spark, table_dir, INVALID).select("sample_id", "reason", "n_values")

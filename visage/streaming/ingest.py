@@ -1,9 +1,9 @@
 """Face boxes ingested as they arrive, each joined to its (static) photo.
 
 Repeated boxes are dropped by the stream's own deduplication state, keyed by photo and
-box and kept without a watermark, so a copy arriving late is still recognised. Each
-micro-batch's new boxes are turned into samples and written under the batch's id (see
-:mod:`visage.streaming.batches`), so restarts neither lose nor repeat samples.
+box and kept without a watermark, so a copy arriving late is still recognised. Samples are
+appended by Spark's Parquet file sink, which counts every micro-batch once: a restart
+neither loses nor repeats samples.
 """
 
 from __future__ import annotations
@@ -12,19 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from visage.operators import images
-from visage.streaming.batches import read_batches, write_batch
 
-BOX_KEY = ["photo_id", "x", "y", "w", "h"]
 
+def append_stream(rows: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True, query_name: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
+    """Start appending a stream's rows to the Parquet table at ``table_dir``.
 
-def start_ingest(boxes: DataFrame, photos: DataFrame, samples_dir: str, checkpoint_dir: str, available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Start turning a stream of boxes into samples appended to ``samples_dir``."""
-    new_boxes = images.filter_min_size(boxes).select(*BOX_KEY).dropDuplicates(BOX_KEY)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch(images.extract_samples(photos, batch), samples_dir, "batch_id", batch_id)
-
-    writer = new_boxes.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
+    With ``available_now`` the query ends once all input present at its start is read.
+    """
+    writer = rows.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -32,6 +29,11 @@ def start_ingest(boxes: DataFrame, photos: DataFrame, samples_dir: str, checkpoi
     return writer.start()
 
 
+def start_ingest(boxes: DataFrame, photos: DataFrame, samples_dir: str, checkpoint_dir: str, available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
+    """Start turning a stream of boxes into samples appended to ``samples_dir``."""
+    return append_stream(images.extract_samples(photos, boxes), samples_dir, checkpoint_dir, available_now, query_name)
+
+
 def ingested_samples(spark: SparkSession, samples_dir: str) -> DataFrame:
-    """Every sample ingested so far, each batch counted once."""
-    return read_batches(spark, samples_dir, "batch_id", images.SAMPLE_SCHEMA).drop("batch_id")
+    """Every sample ingested so far."""
+    return spark.read.schema(images.SAMPLE_SCHEMA).parquet(samples_dir)
