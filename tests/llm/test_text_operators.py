@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import string
 import re
 import zlib
 from collections import Counter
@@ -217,13 +218,41 @@ def test_network_learns_to_tell_keys_from_numbers():
     rows = []
     for i in range(600):  # made-up tokens: keys after an equals sign, numbers after a space
         chars = "0123456789abcdefXYZ" if i % 2 else "0123456789"
-        rows.append(secrets.encode(("key=" if i % 2 else "no. ") + "".join(rng.choices(chars, k=24)), 4))
+        rows.append(secrets.encode(("key=" if i % 2 else "no. ") + "".join(rng.choices(chars, k=24)), 4, 28))
     labels = np.arange(600) % 2
     network = secrets.CharacterNetwork().fit(np.array(rows), labels.astype(float))
     found = network.probability(np.array(rows)) >= network.threshold
     assert found[labels == 1].mean() > 0.95 and found[labels == 0].mean() < 0.05
 
 
+def test_network_finds_keys_that_no_pattern_knows(spark):
+    rng = random.Random(8)  # all keys, names and numbers in this test are made up
+
+    def prose(n):
+        return " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 11))) for _ in range(n))
+
+    def key(least=14):
+        return "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(least, 40)))
+
+    def number():
+        return "".join(rng.choices(string.digits, k=16))
+
+    texts = [f"{prose(40)} {number()} {prose(9)}" + (f' token = "{key()}" {prose(5)}' if i % 4 == 0 else "") for i in range(1200)]
+    network = secrets.train(table(spark, texts))
+    names = ["Authorization: Bearer ", "encryption_key=", "login_pw: ", "webhook = ", ""]
+    hidden = [(f"{prose(6)} {names[i % 5]}", key(), f" {prose(6)}") for i in range(400)]
+    found = {r["doc_id"]: r["spans"] for r in secrets.scan(table(spark, ["".join(h) for h in hidden]), network).collect()}
+    hit = [any(s["start"] <= len(h[0]) and s["stop"] >= len(h[0] + h[1]) for s in found[i]) for i, h in enumerate(hidden)]
+    assert sum(hit) >= 0.9 * len(hidden)
+    clean = [f"{prose(60)} {number()} name: {prose(1)} {prose(20)}" for _ in range(400)]
+    assert sum(len(r["spans"]) for r in secrets.scan(table(spark, clean), network).collect()) <= 4
+
+
+def test_candidates_beside_findings():
+    known = [("assign", 5, 30), ("hex", 12, 20), ("hex", 40, 50)]
+    assert secrets._outside([(0, 5), (4, 6), (22, 28), (30, 40), (45, 60), (50, 52)], known) == [(0, 5), (30, 40), (50, 52)]
+
+
 def test_multiset_hash_ignores_order_and_adds_up(spark):
     a, b = "first line here\nsecond one", "third line there"
     rows = multiset_hash.fingerprints(table(spark, [f"{a}\n{b}", f"{b}\n{a}", a, b, None, ""]))

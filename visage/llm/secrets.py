@@ -1,15 +1,19 @@
 """Secret scanning: exact patterns first, then a small character network over the rest.
 
 Three patterns find assigned credentials, access keys and long hexadecimal keys; what they
-find always stays. Every other token that could be a key (long, with a digit) is judged with
-its surrounding characters by a convolutional network in NumPy. The network learns from
-labelled findings, its scores are calibrated on findings that it has not seen, and its
+find always stays. Every other token that could be a key is judged with its surrounding
+characters by a convolutional network in NumPy. The network learns from the patterns' findings,
+each also rewritten with other names and other kinds of keys, so that it learns what keys look
+like and not the patterns. Its scores are calibrated on findings that it has not seen, and its
 threshold is the strictest one that still keeps ``RECALL`` of the true ones.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +35,39 @@ PATTERNS = (
 )
 # the same as the last pattern with its length, found without stopping at every short run
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_~-]{8,}={0,2}")
+KEY_LIKE = re.compile(r"[0-9]|[a-z][A-Z]")
+NAMES = ("passw", "secret", "token", "api")  # one of them begins every match of the first pattern
 LEARNED = "learned"
 
-BEFORE, INSIDE = 24, 40  # characters around a candidate's start that the network sees
-CLASSES = 20
+# characters that the network sees: before a candidate, its first and last ones, behind it
+BEFORE, FIRST, LAST, BEHIND = 24, 24, 12, 8
+WIDTH = BEFORE + FIRST + LAST + BEHIND
 SAMPLE = 4000  # labelled findings of each kind that the network learns from, at most
 FILTERS, KERNEL = 24, 5
-RECALL = 0.99
+RECALL = 0.97
 SEED = 11
+# Names that training puts before invented keys, and before ordinary values.
+KEY_NAMES = ["pwd", "passphrase", "private_key", "client_key", "auth", "credential", "access_key", "signing_key", "db_pass", "pin"]
+PLAIN_NAMES = ["name", "title", "id", "date", "author", "version", "file", "page", "color", "order"]
+SIGNS = ["=", ": ", " = ", '="', ": '", ":"]
+ALPHABETS = [
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/",
+    string.ascii_letters + string.digits + "_-",
+    string.ascii_uppercase + string.digits,
+    string.ascii_lowercase + string.digits,
+    "0123456789abcdef",
+]
+VARIANTS = 12  # rewritten forms of each finding
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every pattern's matches, by start, then in pattern order."""
-    found = []
+    found, lower = [], text.lower()
     for rank, (kind, pattern, group, least) in enumerate(PATTERNS):
+        if kind == "assign" and not any(name in lower for name in NAMES):
+            continue
         for match in (LONG_HEX if kind == "hex" else pattern).finditer(text):
             if match.end(group) - match.start(group) >= least:
                 found.append((match.start(), rank, match.end()))
@@ -53,31 +75,38 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Tokens long enough for a key that hold a digit."""
-    return [m.span() for m in CANDIDATE.finditer(text) if re.search(r"[0-9]", m[0])]
+    """Tokens of 8 or more characters that hold a digit or change case inside, or that a value is
+    assigned from; a plain word in running text can't be told from a key and is none."""
+    return [
+        m.span() for m in CANDIDATE.finditer(text)
+        if KEY_LIKE.search(m[0]) or text[max(0, m.start() - 3) : m.start()].rstrip(" \"'")[-1:] in (":", "=")
+    ]
 
 
 def _character_classes() -> np.ndarray:
-    """A coarse class for each character below 128; all others share the last one."""
-    classes = np.full(129, CLASSES - 1, np.int64)
-    for number, characters in enumerate(
-        ["0", "123456789", "abcdef", "ghijklm", "nopqrs", "tuvwxyz", "ABCDEF", "GHIJKLM", "NOPQRS", "TUVWXYZ"]
-        + [" \t\r\n", ":=", "\"'", "_-", "/", "+.", "@", "()[]{}<>"]
-    ):
-        classes[[ord(c) for c in characters]] = number + 1
+    """A class for each character below 128: letters by case and digits together, since keys mix
+    them at random, lower-case letters also one by one for names. All others share the last one."""
+    classes = np.full(129, 1, np.int64)
+    for number, characters in enumerate(["0123456789", string.ascii_uppercase, " \t\r\n", ":=", "\"'", "_-", "/+~", ".,;", "@", "()[]{}<>"]):
+        classes[[ord(c) for c in characters]] = number + 2
+    classes[[ord(c) for c in string.ascii_lowercase]] = np.arange(12, 38)
     return classes
 
 
 CHARACTER_CLASS = _character_classes()
+CLASSES = 38
 
 
-def encode(text: str, start: int) -> np.ndarray:
-    """Character classes around a candidate; 0 stands outside the text."""
-    low = max(0, start - BEFORE)
-    codes = np.frombuffer(text[low : start + INSIDE].encode("utf-32-le", "surrogatepass"), np.uint32)
-    out = np.zeros(BEFORE + INSIDE, np.int64)
-    at = BEFORE - (start - low)
-    out[at : at + len(codes)] = CHARACTER_CLASS[np.minimum(codes, 128)]
+def encode(text: str, start: int, end: int) -> np.ndarray:
+    """Character classes of a candidate and what surrounds it; 0 stands for no character."""
+    out = np.zeros(WIDTH, np.int64)
+    before, first = text[max(0, start - BEFORE) : start], text[start : min(end, start + FIRST)]
+    for at, part in (
+        (BEFORE - len(before), before + first),
+        (BEFORE + FIRST, text[max(start, end - LAST) : end].rjust(LAST, "\0") + text[end : end + BEHIND]),
+    ):
+        codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32)
+        out[at : at + len(codes)] = np.where(codes == 0, 0, CHARACTER_CLASS[np.minimum(codes, 128)])
     return out
 
 
@@ -162,40 +191,96 @@ class CharacterNetwork:
 
 
 def _outside(spans, known) -> list[tuple[int, int]]:
-    """Those of ``spans`` that touch none of the ``known`` findings."""
-    return [(a, b) for a, b in spans if not any(a < end and start < b for _, start, end in known)]
+    """Those of ``spans`` that touch none of the ``known`` findings; both are sorted by start."""
+    free, at, reached = [], 0, 0
+    for start, end in spans:
+        while at < len(known) and known[at][1] < end:
+            reached = max(reached, known[at][2])
+            at += 1
+        if reached <= start:
+            free.append((start, end))
+    return free
+
+
+def _quote(lead: str) -> str:
+    """The quote that ``lead`` leaves open."""
+    return lead[-1] if lead[-1:] in ("'", '"') else ""
+
+
+def rewritten(before: str, behind: str, draw: random.Random) -> tuple[str, int, int]:
+    """An invented key, named or not, between the text around a finding, and its place there."""
+    key = "".join(draw.choices(draw.choice(ALPHABETS), k=draw.randint(10, 48)))
+    if draw.random() < 0.2:
+        key = draw.choice(["sk_live_", "pk-", "ghx_", "key-"]) + key
+    name = draw.choice(KEY_NAMES)
+    lead = draw.choice(["", "Bearer ", name + draw.choice(SIGNS), name.upper() + draw.choice(SIGNS)])
+    return before + lead + key + _quote(lead) + behind.lstrip("\"'"), len(before + lead), len(before + lead + key)
+
+
+def ordinary(text: str, draw: random.Random) -> tuple[str, int, int] | None:
+    """Words of ``text`` written like a file name, an identifier, a date or a named value."""
+    at = draw.randrange(max(1, len(text) - 200))
+    words = re.findall(r"[^\W\d_]{3,12}", text[at : at + 200])[1:-1]
+    if len(words) < 4:
+        return None
+    one, two = draw.sample(words, 2)
+    number = str(draw.randrange(10 ** draw.randint(2, 12)))
+    form = draw.choice([
+        f"{one}_{number}", f"{one.lower()}{two.title()}", f"{one}-{two}-{number[:4]}", f"20{number[:2]:0>2}-0{number[0]}-1{number[-1]}",
+        f"{one}{two}", f"{number:0>8}", f"IMG_20{number:0>6}", f"{one}/{two}/{number[:3]}",
+    ])
+    lead = " ".join(words[:3]) + " " + draw.choice(["", draw.choice(PLAIN_NAMES) + draw.choice(SIGNS)])
+    return f"{lead}{form}{_quote(lead)} {words[-1]}", len(lead), len(lead + form)
+
+
+def labelled(text: str, draw: random.Random):
+    """``(text, start, end, label)`` of the candidates in ``text`` and of forms derived from them."""
+    known = base_spans(text)
+    spans = candidates(text)
+    free = set(_outside(spans, known))
+    for start, end in spans:
+        yield text, start, end, int((start, end) not in free)
+    for _, start, end in known:
+        before, behind = text[max(0, start - BEFORE) : start], text[end : end + BEHIND]
+        for _ in range(VARIANTS):
+            yield *rewritten(before, behind, draw), 1
+    if (plain := ordinary(text, draw)) is not None:
+        yield *plain, 0
 
 
 def findings(documents: DataFrame, text: str = "text") -> DataFrame:
-    """A bounded sample of labelled candidates: ``(codes, label)``.
+    """A bounded sample of labelled candidates: ``(codes, label, order)``.
 
-    A candidate inside a pattern's match counts as a secret, any other as none. Of each
-    kind the ``SAMPLE`` with the smallest hash are taken, from all documents.
+    A candidate inside a pattern's match counts as a secret, any other as none. Of each kind every
+    task passes on the ``SAMPLE`` different ones with the smallest hash, so those of all documents
+    are among them.
     """
 
     def run(batches):
+        kept = ({}, {})
         for batch in batches:
-            rows = []
-            for value in batch.column(0):
-                value = value.as_py() or ""
-                spans = candidates(value)
-                clean = set(_outside(spans, base_spans(value))) if spans else ()
-                rows += [(encode(value, a).astype(np.uint8).tobytes(), int((a, b) not in clean)) for a, b in spans]
-            codes, labels = zip(*rows, strict=True) if rows else ((), ())
-            yield pa.record_batch([pa.array(codes, pa.binary()), pa.array(labels, pa.int32())], ["codes", "label"])
-
-    found = documents.select(F.col(text).cast("string")).mapInArrow(run, "codes binary, label int")
-    return found.withColumn("_order", F.xxhash64("codes"))
+            for value in batch.column(0).to_pylist():
+                if not value:
+                    continue
+                draw = random.Random(blake2b(value.encode("utf-8", "surrogatepass")).digest())
+                for around, start, end, label in labelled(value, draw):
+                    codes = encode(around, start, end).astype(np.uint8).tobytes()
+                    kept[label][blake2b(codes, digest_size=8).digest()] = codes
+                    if len(kept[label]) > 4 * SAMPLE:
+                        for last in sorted(kept[label])[SAMPLE:]:
+                            del kept[label][last]
+        for label, found in enumerate(kept):
+            order = sorted(found)[:SAMPLE]
+            columns = [pa.array([found[h] for h in order], pa.binary()), pa.array([label] * len(order), pa.int32()), pa.array(order, pa.binary())]
+            yield pa.record_batch(columns, ["codes", "label", "order"])
+
+    return documents.select(F.col(text).cast("string")).mapInArrow(run, "codes binary, label int, order binary")
 
 
 def train(documents: DataFrame, text: str = "text") -> CharacterNetwork:
     """Train the network on labelled findings of ``documents``."""
-    labelled = stored(findings(documents, text), "findings")
-    rows = [
-        row
-        for label in (0, 1)
-        for row in labelled.where(F.col("label") == label).orderBy("_order", "codes").limit(SAMPLE).collect()
-    ]
+    found = stored(findings(documents, text), "findings").distinct()
+    rows = [row for label in (0, 1) for row in found.where(F.col("label") == label).orderBy("order").limit(SAMPLE).collect()]
     if not rows:
         return CharacterNetwork()
     codes = np.array([np.frombuffer(r["codes"], np.uint8) for r in rows]).astype(np.int64)
@@ -208,7 +293,7 @@ def scan_text(text: str, network: CharacterNetwork) -> list[tuple[str, int, int]
     spans = candidates(text)
     spans = _outside(spans, known) if spans and network.threshold <= 1 else []
     if spans:
-        chance = network.probability(np.array([encode(text, a) for a, _ in spans]))
+        chance = network.probability(np.array([encode(text, a, b) for a, b in spans]))
         known = known + [(LEARNED, a, b) for (a, b), p in zip(spans, chance, strict=True) if p >= network.threshold]
     rank = {kind: i for i, kind in enumerate([*(p[0] for p in PATTERNS), LEARNED])}
     return sorted(known, key=lambda s: (s[1], rank[s[0]]))
