@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visage.functions.vectors import require_valid_vector, vector_problem
-from visage.operators.arrow import list_to_matrix, matrix_to_list, project_rows, vector_problems
+from visage.operators.arrow import list_to_matrix, matrix_to_list, pieces, project_rows, vector_problems
 
 BASIS_SCHEMA = T.StructType(
     [
@@ -264,7 +264,7 @@ def pca_project(samples: DataFrame, basis, vector: str = "pixels", out: str = "z
 
     def run(batches):
         mean, basis_t = shared.value
-        for batch in batches:
+        for batch in pieces(batches):
             x = list_to_matrix(batch.column(vec_pos), d, batch.column(vec_pos + 1))
             z = project_rows(x - mean, basis_t)
             cols = [batch.column(i) for i in range(vec_pos)] + [matrix_to_list(z)]
