@@ -22,6 +22,7 @@ from visage.sources.store import write_table
 BROADCAST_BYTES = 64 * 1024 * 1024
 # Rows of one label that a task joins when the class table is larger than that.
 LABEL_ROWS = 20_000
+LABEL_SHARES = 32
 
 
 def distinct_labels(samples: DataFrame, label: str = "label") -> DataFrame:
@@ -52,11 +53,12 @@ def class_centroids(samples: DataFrame, vector: str = "pixels", d: int = 900, la
 
 def _with_centroids(rows: DataFrame, classes: DataFrame, d: int, label: str, key: str) -> DataFrame:
     """``rows`` with the ``centroid`` of their class. If the class table is too large to broadcast,
-    both sides are shuffled by label. A label with more than ``LABEL_ROWS`` rows is then dealt to
-    several parts, and only such a label's centroid is copied, once to each of its parts."""
+    both sides are shuffled by label. A label with more than ``LABEL_ROWS`` rows, or more than
+    one of ``LABEL_SHARES`` equal shares of all rows, is then dealt to several parts, and only such a label's centroid is copied, once to each of its parts."""
     if classes.count() * (d * 8 + 64) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(classes), label)
-    counts = rows.groupBy(label).agg(F.ceil(F.count(F.lit(1)) / LABEL_ROWS).cast("int").alias("_parts"))
+    room = max(1, min(LABEL_ROWS, rows.count() // LABEL_SHARES))
+    counts = rows.groupBy(label).agg(F.ceil(F.count(F.lit(1)) / room).cast("int").alias("_parts"))
     large = F.broadcast(write_table(counts.where("_parts > 1"), job_dir(rows.sparkSession, "large_classes")))
     parts = F.coalesce("_parts", F.lit(1))
     copies = classes.join(large, label, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
