@@ -1,9 +1,11 @@
 """The choice of components against plain NumPy, and against the recognition job."""
 
 import numpy as np
+import pyarrow as pa
 
 from tests.compare import data_dir
 from visage.operators import selection
+from visage.operators.arrow import matrix_to_list
 from visage.plans.faces import choose_components, recognize_held_out_faces
 
 
@@ -30,3 +32,22 @@ def test_agrees_with_recognition(spark, tmp_path):
     assert 0 < found[1, 1]["variance_share"] < found[1, 63]["variance_share"] <= 1
     best = spark.read.parquet(str(tmp_path / "out" / "best")).first()
     assert best["named_right"] == max(r["named_right"] for r in found.values())
+
+
+def test_equal_means_and_missing_labels(spark, monkeypatch):
+    monkeypatch.setattr(selection, "CLASS_BLOCK", 2)
+    classes = spark.createDataFrame([("b", [1.0, 2.0]), ("a", [1.0, 2.0]), (None, [9.0, 9.0])], "label string, centroid array<double>")
+    test = spark.createDataFrame([(1, "a", [1.0, 2.5]), (1, "a", [1.0, 2.5]), (2, "b", [1.0, 2.0]), (3, None, [8.0, 8.0]), (4, "c", [1.0, 2.0])], "sample_id long, label string, z array<double>")
+    found = selection.named_right(test, classes, 2, 1).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 5, 3), (1, 2, 5, 3), (2, 2, 5, 3)]
+
+
+def test_few_means_are_compared_exactly(monkeypatch):
+    rng = np.random.default_rng(2)
+    means = rng.normal(0, 3, (3000, 12))
+    z, compared, exact = means[:200] + rng.normal(0, 0.5, (200, 12)), [], selection._sums
+    monkeypatch.setattr(selection, "_sums", lambda a, b: compared.append(len(a)) or exact(a, b))
+    spans = len(selection.ranges(12, 3))
+    rows = pa.record_batch([matrix_to_list(z), matrix_to_list(means[:200]), pa.array(np.arange(200)), pa.array([bytes(spans)] * 200, pa.binary())], ["z", "own", "rank", "beaten"])
+    next(selection._compare(12, 3, 0, means)([rows]))
+    assert sum(compared) < 200 * len(means) / 4

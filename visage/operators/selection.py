@@ -1,8 +1,10 @@
 """Which range of principal components tells classes apart best.
 
 For every range of components each test row is named by the class whose mean is nearest on those
-components alone. Squared differences add up over components, so one running sum per first
-component gives the distances of all ranges that begin there.
+components alone. A row is named rightly unless some other mean is nearer than that of its own
+class, so its distance to the own mean bounds the search: one single-precision product per group
+of ranges leaves the few means that may be nearer, and only these are compared exactly. Ranges that
+are decided drop out.
 """
 
 from __future__ import annotations
@@ -12,13 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visage.operators.arrow import list_to_matrix, matrix_to_list
+from visage.operators.arrow import list_to_matrix
+from visage.operators.ordering import with_row_index
+from visage.operators.pairs import PAIR_VALUES, _Filter, _longest
 from visage.session import job_dir
 from visage.sources.store import write_table
 
 # Classes compared in one pass over the test rows (25 MB of means at 63 components).
 CLASS_BLOCK = 50_000
-CHUNK_VALUES = 4 * 1024 * 1024
+# Means compared at once: few at first, as these decide most of the ranges that are named wrongly.
+FIRST_MEANS, MOST_MEANS = 16, 4096
+# Products of rows and means formed at once (4 MB).
+CHUNK_CELLS = 1024 * 1024
 
 
 def ranges(k: int, most_dropped: int) -> list[tuple[int, int]]:
@@ -26,55 +33,91 @@ def ranges(k: int, most_dropped: int) -> list[tuple[int, int]]:
     return [(first, last) for first in range(1, most_dropped + 2) for last in range(first, k + 1)]
 
 
-def _nearer(k: int, most_dropped: int, labels: np.ndarray, means: np.ndarray):
-    """Rows with ``best`` (least squared distance so far) and ``right`` (whether that class is the
-    row's own) for each range, after comparison with the given classes."""
+def _groups(n: int) -> list[tuple[int, int]]:
+    """``n`` ranges that begin at one component, by their last one, in groups ``[start, end)``."""
+    ends = [0]
+    while ends[-1] < n:
+        ends.append(min(n, ends[-1] + ends[-1] // 2 + 1))
+    return list(zip(ends, ends[1:], strict=False))
+
+
+def _sums(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances on the first component, the first two, and so on."""
+    return np.cumsum(np.square(a - b), axis=1)
+
+
+def _mark_beaten(beaten, limits, z, rank, means, ranks, scale: float) -> None:
+    """Set ``beaten`` where one of ``means`` is nearer than the own one, whose squared distances
+    ``limits`` holds; of means that are as near, the one of lower rank wins."""
+    for first, limit in enumerate(limits):
+        part, x, y = beaten[first], z[:, first:], means[:, first:]
+        for start, end in _groups(limit.shape[1]):
+            reach = np.where(part[:, start:end], -1.0, limit[:, start:end]).max(axis=1)
+            asking = np.flatnonzero(reach >= 0)
+            if not len(asking):
+                continue
+            # what is too far on fewer components is too far on more
+            near, step = _Filter(y[:, : start + 1], scale), max(1, CHUNK_CELLS // len(y))
+            for rows in (asking[at : at + step] for at in range(0, len(asking), step)):
+                i, j = near.near(x[rows, : start + 1], np.sqrt(reach[rows]))
+                for at in range(0, len(i), max(1, PAIR_VALUES // end)):
+                    some = slice(at, at + max(1, PAIR_VALUES // end))
+                    row, mean = rows[i[some]], j[some]
+                    far, own = _sums(x[row, :end], y[mean, :end])[:, start:], limit[row, start:end]
+                    nearer = (far < own) | ((far == own) & (ranks[mean] < rank[row])[:, None])
+                    each = np.flatnonzero(np.diff(row, prepend=-1))
+                    part[row[each], start:end] |= np.logical_or.reduceat(nearer, each, axis=0)
+
+
+def _compare(k: int, most_dropped: int, first_rank: int, means: np.ndarray):
+    """Rows whose ``beaten`` (one byte per range) also covers the given means."""
+    ranks = first_rank + np.arange(len(means))
+    widths = np.cumsum([k - first for first in range(most_dropped)])
 
     def run(batches):
         for batch in batches:
-            z, own = list_to_matrix(batch.column(2), k), np.array(batch.column(1).to_pylist(), object)
-            best, right = (list_to_matrix(batch.column(i), len(ranges(k, most_dropped))).copy() for i in (3, 4))
-            step = max(1, CHUNK_VALUES // (len(means) * k))
-            for at in range(0, len(z), step):
-                rows = slice(at, at + step)
-                squares = np.square(z[rows, None, :] - means)
-                column = 0
-                for first in range(most_dropped + 1):
-                    far = np.cumsum(squares[:, :, first:], axis=2)
-                    nearest = far.argmin(axis=1)  # the smaller label, if two are as near
-                    least = np.take_along_axis(far, nearest[:, None], axis=1)[:, 0]
-                    part = (rows, slice(column, column + k - first))
-                    closer = least < best[part]
-                    right[part] = np.where(closer, labels[nearest] == own[rows, None], right[part])
-                    best[part] = np.where(closer, least, best[part])
-                    column += k - first
-            yield pa.record_batch([*batch.columns[:3], matrix_to_list(best), matrix_to_list(right)], batch.schema.names)
+            z, own = list_to_matrix(batch.column(0), k), list_to_matrix(batch.column(1), k)
+            rank = batch.column(2).to_numpy()
+            beaten = np.frombuffer(b"".join(batch.column(3).to_pylist()), bool).reshape(len(z), -1)
+            parts = [part.copy() for part in np.split(beaten, widths, axis=1)]
+            limits = [_sums(z[:, first:], own[:, first:]) for first in range(most_dropped + 1)]
+            scale, at, size = _longest(z, means), 0, FIRST_MEANS
+            while at < len(means) and len(z):
+                some = slice(at, at + size)
+                _mark_beaten(parts, limits, z, rank, means[some], ranks[some], scale)
+                at, size = at + size, min(4 * size, MOST_MEANS)
+            marks = [row.tobytes() for row in np.concatenate(parts, axis=1)]
+            yield pa.record_batch([*batch.columns[:3], pa.array(marks, pa.binary())], batch.schema.names)
 
     return run
 
 
+def _count_unbeaten(batches):
+    for batch in batches:
+        if batch.num_rows:
+            beaten = np.frombuffer(b"".join(batch.column(0).to_pylist()), bool).reshape(batch.num_rows, -1)
+            right = (~beaten).sum(axis=0)
+            yield pa.record_batch([pa.array(np.arange(len(right), dtype=np.int32)), pa.array(right.astype(np.int64))], ["at", "right"])
+
+
 def named_right(test: DataFrame, classes: DataFrame, k: int, most_dropped: int = 3) -> DataFrame:
     """``(first, last, faces, named_right)`` for each range of components.
 
     ``test`` holds ``sample_id``, ``label`` and ``k`` scores ``z``; ``classes`` holds each
-    ``label`` with its ``centroid``. Classes pass through the driver in blocks of bounded size.
+    ``label`` with its ``centroid``. Means pass through the driver in blocks of bounded size.
     """
-    spans, far = ranges(k, most_dropped), 1e300
-    start = {"best": F.array_repeat(F.lit(far), len(spans)), "right": F.array_repeat(F.lit(0.0), len(spans))}
-    rows = test.select("sample_id", "label", "z").withColumns(start)
-
-    def compared(rows, block):
-        labels, means = np.array([r["label"] for r in block], object), np.array([r["centroid"] for r in block], float)
-        found = rows.mapInArrow(_nearer(k, most_dropped, labels, means), rows.schema)
-        return write_table(found, job_dir(test.sparkSession, "named_by_range"))
-
-    block = []
-    for row in classes.select("label", "centroid").orderBy("label").toLocalIterator():
-        block.append(row)
-        if len(block) == CLASS_BLOCK:
-            rows, block = compared(rows, block), []
-    if block:
-        rows = compared(rows, block)
-    each = rows.select(F.posexplode("right").alias("at", "right")).groupBy("at").agg(F.count(F.lit(1)).alias("faces"), F.sum("right").cast("long").alias("named_right"))
-    table = test.sparkSession.createDataFrame([(i, *span) for i, span in enumerate(spans)], "at int, first int, last int")
-    return table.join(each, "at", "left").select("first", "last", F.coalesce("faces", F.lit(0)).alias("faces"), F.coalesce("named_right", F.lit(0)).alias("named_right"))
+    spark, spans = test.sparkSession, ranges(k, most_dropped)
+    ranked = with_row_index(classes.select("label", "centroid"), ["label"], out="rank")
+    # a row whose class has no mean is never named rightly
+    own = ranked.select(F.col("label").alias("own_label"), F.col("centroid").alias("own"), "rank")
+    rows = test.select("label", "z").join(own, F.col("label").eqNullSafe(F.col("own_label")))
+    rows = rows.select("z", "own", "rank", F.lit(bytes(len(spans))).alias("beaten"))
+    for start in range(0, ranked.count(), CLASS_BLOCK):
+        block = ranked.where(F.col("rank").between(start, start + CLASS_BLOCK - 1)).orderBy("rank").select("centroid").toArrow()
+        means = list_to_matrix(block.column(0), k)
+        found = rows.mapInArrow(_compare(k, most_dropped, start, means), rows.schema)
+        rows = write_table(found, job_dir(spark, "named_by_range"))
+    each = rows.select("beaten").mapInArrow(_count_unbeaten, "at int, right bigint").groupBy("at").agg(F.sum("right").alias("named_right"))
+    table = spark.createDataFrame([(i, *span) for i, span in enumerate(spans)], "at int, first int, last int")
+    faces = F.lit(test.count()).cast("long").alias("faces")
+    return table.join(each, "at", "left").select("first", "last", faces, F.coalesce("named_right", F.lit(0)).alias("named_right"))
