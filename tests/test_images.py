@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from visage.functions.vectors import reshape_vector
 from visage.operators import catalog, images
+from visage.session import ARROW_BATCH_BYTES
 from visage.sources.files import read_photo_tree
 
 
@@ -166,3 +167,12 @@ def test_reshape_vector_against_numpy(spark):
     assert found == {1: vector.reshape(3, 4).tolist(), 2: None}
     with pytest.raises(Exception, match="12"):
         frame.select(reshape_vector("v", 3, 5)).collect()
+
+
+PHOTOS = "photo_id long, image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
+
+
+def test_gray_photos_reach_a_python_worker_in_small_batches(spark, no_batch_limit):
+    photos = spark.createDataFrame([(1, ("", 1, 2, 1, 0, bytes([7, 9])))], PHOTOS)
+    assert [r["pixels"] for r in images.to_gray(photos).collect()] == [[7, 9]]
+    assert int(spark.conf.get(ARROW_BATCH_BYTES)) <= 4 * 1024 * 1024
