@@ -176,3 +176,10 @@ def test_gray_photos_reach_a_python_worker_in_small_batches(spark, no_batch_limi
     photos = spark.createDataFrame([(1, ("", 1, 2, 1, 0, bytes([7, 9])))], PHOTOS)
     assert [r["pixels"] for r in images.to_gray(photos).collect()] == [[7, 9]]
     assert int(spark.conf.get(ARROW_BATCH_BYTES)) <= 4 * 1024 * 1024
+
+
+def test_cropped_photos_reach_a_python_worker_in_small_batches(spark, no_batch_limit):
+    photos = spark.createDataFrame([(1, ("", 1, 2, 1, 0, bytes([7, 9])))], PHOTOS)
+    boxes = spark.createDataFrame([(5, 1, 1, 0, 1, 1)], "box_id long, photo_id long, x int, y int, w int, h int")
+    assert [r["pixels"] for r in images.crop(boxes, photos).collect()] == [[9]]
+    assert int(spark.conf.get(ARROW_BATCH_BYTES)) <= 4 * 1024 * 1024
