@@ -2,14 +2,17 @@
 
 import os
 import tempfile
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
 from visage import schemas
 from visage.functions.names import nfc
 from visage.operators import classes, images
+from visage.operators.arrow import matrix_to_list
 from visage.operators.pca import PcaBasis
 from visage.operators.validate import valid_samples, validate_samples
 from visage.plans.faces import class_summary_job
@@ -111,3 +114,15 @@ def test_ingest_and_names_survive_a_restart(spark, test_data_dir):
         assert row["predicted_label"] == known[best]["label"]
         assert abs(row["distance"] - far[best]) <= 1e-6 * far[best]
         assert row["known"] == (far[best] <= known[best]["radius"] + 0.001)
+
+
+def test_class_sums_are_folded_a_few_rows_at_a_time():
+    vectors = np.arange(4000.0 * 900).reshape(4000, 900)
+    batch = pa.record_batch([pa.array(range(4000)), pa.array(["Ana"] * 4000), matrix_to_list(vectors)], ["sample_id", "label", "pixels"])
+    tracemalloc.start()
+    folded = list(class_means_module._fold(900)([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [b["n"].to_pylist() for b in folded] == [[4000]]
+    assert folded[0]["total"].to_pylist()[0] == vectors.sum(axis=0).tolist()
+    assert peak < vectors.nbytes / 2

@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visage.functions.names import nfc
 from visage.functions.vectors import element_mean
-from visage.operators.arrow import list_to_matrix, vector_problems
+from visage.operators.arrow import list_to_matrix, pieces, vector_problems
 from visage.operators.validate import DIM
-from visage.session import keep_sums_in_memory
+from visage.session import bound_arrow_batches, keep_sums_in_memory
 from visage.streaming.ingest import append_stream
 
 # People whose sums a task holds before it passes them on (30 MB at 900 values).
@@ -44,7 +44,7 @@ def _fold(d: int):
 
     def run(batches):
         sums = {}
-        for batch in batches:
+        for batch in pieces(batches):
             ids, labels, vectors = batch.columns
             reasons, lengths = vector_problems(vectors, d)
             bad = np.nonzero(np.not_equal(reasons, None))[0]
@@ -70,6 +70,7 @@ def _fold(d: int):
 
 def start_class_means(samples: DataFrame, table_dir: str, checkpoint_dir: str, d: int = DIM, available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Start folding a stream of face samples into the class table at ``table_dir``."""
+    bound_arrow_batches(samples.sparkSession)
     folded = samples.select("sample_id", nfc("label").alias("label"), "pixels").mapInArrow(_fold(d), FOLDED_SCHEMA)
     kind = F.when(F.col("reason").isNull(), SUMS).otherwise(INVALID)
     return append_stream(folded.withColumn("kind", kind), table_dir, checkpoint_dir, available_now, query_name, ["kind"])
