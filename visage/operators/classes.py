@@ -7,15 +7,21 @@ a third of all rows costs one partial row per task, not a third of the data in o
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visage.functions.vectors import l2_distance, require_valid_vector
+from visage.operators.arrow import list_to_matrix
 from visage.operators.ordering import with_row_index
 from visage.operators.pairs import all_pair_distances, nearest_neighbours, nearest_pair
-from visage.session import job_dir, keep_sums_in_memory
+from visage.session import bound_arrow_batches, job_dir, keep_sums_in_memory
 from visage.sources.store import write_table
 
 # Class tables smaller than this are broadcast to the sample-side join.
@@ -23,6 +29,9 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 # Rows of one label that a task joins when the class table is larger than that.
 LABEL_ROWS = 20_000
 LABEL_SHARES = 32
+# Vectors of one class that a task takes whole, and those of all classes that it sorts.
+CLASS_BYTES = 16 * 1024 * 1024
+TASK_BYTES = 64 * 1024 * 1024
 
 
 def distinct_labels(samples: DataFrame, label: str = "label") -> DataFrame:
@@ -74,12 +83,41 @@ def distance_to_centroid(samples: DataFrame, classes: DataFrame, vector: str = "
     return joined.select(key, label, l2_distance("_v", "centroid").alias("distance"))
 
 
+def _radius_of_class(d: int, label: str):
+    """Arrow task: all rows of one class give its label and radius."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        vectors = list_to_matrix(rows["_v"], d)
+        vectors = vectors - vectors[0]  # so that equal rows are exactly 0 apart
+        vectors -= vectors.mean(axis=0)
+        radius = np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max())
+        return pa.table({label: rows[label].slice(0, 1), "radius": [float(radius)]})
+
+    return run
+
+
 def class_radius(samples: DataFrame, vector: str = "pixels", d: int = 900, label: str = "label", key: str = "sample_id", classes: DataFrame | None = None) -> DataFrame:
-    """``(label, radius)``: the largest distance from a class's rows to its centroid."""
-    if classes is None:
-        classes = class_centroids(samples, vector, d, label, key)
-    dist = distance_to_centroid(samples, classes, vector, d, label, key)
-    return dist.groupBy(label).agg(F.max("distance").alias("radius"))
+    """``(label, radius)``: the largest distance from a class's rows to its centroid.
+
+    ``classes`` may give the centroids. Without them, a class of up to ``CLASS_BYTES`` of vectors
+    goes to one task, which finds its centroid and radius, so its rows are shuffled once. The
+    rows of larger classes, which are few, stay where they are and meet their centroids there.
+    """
+    if classes is not None:
+        dist = distance_to_centroid(samples, classes, vector, d, label, key)
+        return dist.groupBy(label).agg(F.max("distance").alias("radius"))
+    spark, rows = samples.sparkSession, samples.where(F.col(label).isNotNull())
+    sizes = write_table(rows.groupBy(label).agg((F.count(F.lit(1)) * (8 * d)).alias("bytes")), job_dir(spark, "class_sizes"))
+    large = F.broadcast(sizes.where(F.col("bytes") > CLASS_BYTES).select(label))
+    spread = rows.join(large, label, "left_semi")
+    of_large = class_radius(spread, vector, d, label, key, class_centroids(spread, vector, d, label, key))
+    # enough tasks that each one sorts its rows in memory
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / TASK_BYTES))
+    whole = rows.join(large, label, "left_anti").select(label, require_valid_vector(vector, d, key).alias("_v")).repartition(tasks, label)
+    bound_arrow_batches(spark)
+    schema = T.StructType([samples.schema[label], T.StructField("radius", T.DoubleType())])
+    return of_large.unionByName(whole.groupBy(label).applyInArrow(_radius_of_class(d, label), schema))
 
 
 def nearest_class(samples: DataFrame, classes: DataFrame, d: int, vector: str = "z", label: str = "label", key: str = "sample_id") -> DataFrame:
