@@ -7,6 +7,8 @@ import pyarrow as pa
 
 from visage.operators import classes as cls
 from visage.operators.arrow import PIECE_BYTES, matrix_to_list, pieces
+from visage.operators import pairs
+from visage.operators.cells import Cells
 from visage.operators.pairs import PAIR_VALUES, _Filter, _longest, best_pair
 from visage.sources.csv_lines import _format_lines
 
@@ -72,3 +74,27 @@ def test_only_a_large_class_has_its_centroid_formed_apart_from_its_radius(spark,
     for label in radius:
         values = np.array([v[0] for _, other, v in rows if other == label])
         assert abs(radius[label] - np.abs(values - values.mean()).max()) < 1e-9
+
+
+def test_rows_of_two_units_are_compared_only_with_cells_in_reach(monkeypatch):
+    draw = np.random.default_rng(5)
+    x = np.repeat(np.arange(8) * 100.0, 50)[:, None] + draw.normal(0, 8, (400, 5))
+    pivots = np.repeat(np.arange(8) * 100.0, 5).reshape(8, 5)
+    far = np.sqrt(np.square(x[:, None] - pivots).sum(axis=2))
+    cell, labels, ids = far.argmin(axis=1), np.array([f"p{i % 3}" for i in range(400)], object), np.arange(400)
+    radius = np.array([far[cell == c, c].max() for c in range(8)])
+    index = Cells(pivots, radius, np.full(8, None, object), np.zeros(8, int), np.ones(8, int))
+    one, two = draw.permutation(400).reshape(2, 200)  # both units hold rows of every cell
+    apart = np.sqrt(np.square(x[one][:, None] - x[two]).sum(axis=2))
+    expected = min((apart[i, j], *sorted([(labels[a], a), (labels[b], b)])) for i, a in enumerate(one) for j, b in enumerate(two) if labels[a] != labels[b])
+    compared, best = [], pairs.best_pair
+
+    def counted(a_vec, a_lab, a_id, b_vec, *args, **kwargs):
+        compared.append(len(a_vec) * len(b_vec))
+        return best(a_vec, a_lab, a_id, b_vec, *args, **kwargs)
+
+    monkeypatch.setattr(pairs, "best_pair", counted)
+    sides = [(x[rows], labels[rows], ids[rows]) for rows in (one, two)]
+    found = pairs._best_by_cell(*sides, [cell[one], cell[two]], index, orient=True, distinct_labels=True, bound=expected[0] + 1)
+    assert found == (expected[0], expected[1][0], expected[2][0], expected[1][1], expected[2][1])
+    assert sum(compared) < 200 * 200 / 4
